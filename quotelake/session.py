@@ -47,9 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running write jobs")
     folder = tempfile.mkdtemp(prefix="quotelake-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     sc.setCheckpointDir(folder)
-    return folder
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
