@@ -7,8 +7,8 @@ window partition by the calendar (about 252 rows a year), not by the volume
 of landed data.
 
 The exponential average depends on its own previous value.  It runs as one
-sorted pass per company version in ``applyInPandas``; a group is one
-version's days, again bounded by the calendar.
+sorted pass per symbol (restarting at each company version) over Arrow
+batches; a group is one symbol's days, again bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -17,9 +17,12 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotelake.functions import pct_change, round_to
 from quotelake.schemas import PRICE_COLUMNS
@@ -121,6 +124,45 @@ def rolling_volatility(series: DataFrame, n: int = 20) -> DataFrame:
     return staged.select("symbol", "trade_date", F.when(full, round_to(vol, 4, "decimal(10,4)")).alias("volatility_20"))
 
 
+def _ema_segments(alpha: float):
+    """Arrow function: EMA over rows sorted by (group, order), restarting at each group."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ordered = table.take(pc.sort_indices(table, sort_keys=[("_group", "ascending"), ("_order", "ascending")]))
+        closes = pd.Series(ordered.column("_close").to_numpy(zero_copy_only=False))
+        groups = pd.Series(ordered.column("_group").to_numpy(zero_copy_only=False))
+        ema = closes.groupby(groups, sort=False).transform(lambda s: s.ewm(alpha=alpha, adjust=False).mean())
+        return ordered.append_column("_ema", pa.array(ema.to_numpy(dtype=np.float64), type=pa.float64()))
+
+    return run
+
+
+def with_ema(rows: DataFrame, n: int = 20, group: str = "company_key", order: str = "date_key",
+             partition: str = "symbol") -> DataFrame:
+    """``rows`` with ema_20 (replacing any existing one), one average per ``group``.
+
+    The first value of a group is its close; each later value is
+    alpha * close + (1 - alpha) * previous, carried unrounded, alpha = 2 / (n + 1);
+    the stored value is rounded to 4 places.  Rows are handed to Python as
+    Arrow batches grouped by ``partition`` (a symbol's versions belong to the
+    symbol), which the per-symbol windows before it already hash-partitioned,
+    so no extra shuffle or join is needed; all other columns pass through
+    untouched.
+    """
+    alpha = 2.0 / (n + 1)
+    base = rows.drop("ema_20") if "ema_20" in rows.columns else rows
+    cols = base.columns
+    staged = base.select(
+        *cols,
+        F.col(group).alias("_group"),
+        F.col(order).alias("_order"),
+        F.col("close_price").cast("double").alias("_close"),
+    )
+    schema = T.StructType(staged.schema.fields + [T.StructField("_ema", T.DoubleType(), True)])
+    out = staged.groupBy(partition).applyInArrow(_ema_segments(alpha), schema=schema)
+    return out.select(*cols, round_to("_ema", 4, "decimal(12,4)").alias("ema_20"))
+
+
 def _ema_pass(alpha: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_order", kind="stable")
@@ -132,12 +174,7 @@ def _ema_pass(alpha: float):
 
 
 def ema_values(rows: DataFrame, n: int = 20, group: str = "company_key", order: str = "date_key", close: str = "close_price") -> DataFrame:
-    """Exponential moving average per ``group`` ordered by ``order``.
-
-    The first value of a group is its close; each later value is
-    alpha * close + (1 - alpha) * previous, carried unrounded, alpha = 2 / (n + 1).
-    Returns (group, order, ema) with the average rounded to 4 places.
-    """
+    """Exponential moving average per ``group`` ordered by ``order``: (group, order, ema_20)."""
     alpha = 2.0 / (n + 1)
     narrow = rows.select(
         F.col(group).alias("_group"), F.col(order).alias("_order"), F.col(close).cast("double").alias("_close")
@@ -150,9 +187,3 @@ def ema_values(rows: DataFrame, n: int = 20, group: str = "company_key", order:
     return out.select(
         F.col("_group").alias(group), F.col("_order").alias(order), round_to("_ema", 4, "decimal(12,4)").alias("ema_20")
     )
-
-
-def with_ema(rows: DataFrame, n: int = 20, group: str = "company_key", order: str = "date_key") -> DataFrame:
-    """``rows`` with ema_20 added (replacing any existing one)."""
-    base = rows.drop("ema_20") if "ema_20" in rows.columns else rows
-    return base.join(ema_values(base, n, group, order), [group, order], "left")

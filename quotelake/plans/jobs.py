@@ -41,8 +41,13 @@ def warehouse(spark: SparkSession, base_dir: str) -> FT.Warehouse:
     )
 
 
+def stored_warehouse(spark: SparkSession, base_dir: str) -> FT.Warehouse:
+    """The warehouse of ``base_dir`` as written below the checkpoint folder (built on first use)."""
+    return W.materialize(spark, base_dir, f"{checkpoint_root(spark)}/warehouse")[1]
+
+
 def _star(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir).star
+    return stored_warehouse(spark, base_dir).star
 
 
 def staged_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -58,3 +58,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def signature(spark: SparkSession, path: str) -> str:
+    """Length and modification time of a file."""
+    fs, p = _fs(spark, path)
+    st = fs.getFileStatus(p)
+    return f"{st.getLen()}:{st.getModificationTime()}"

@@ -78,12 +78,12 @@ def _write_fact(spark: SparkSession, path: str, build: Callable[[], DataFrame])
 
 
 def input_fingerprint(spark: SparkSession, base_dir: str, names: list[str], extra: str = "") -> str:
-    """A stable id of the input files (names and sizes) and parameters."""
+    """A stable id of the input files (names, sizes, modification times) and parameters."""
     digest = hashlib.sha1(extra.encode())
     for name in names:
         df = tables.read_table(spark, base_dir, name)
         for f in sorted(df.inputFiles()):
-            digest.update(f.encode())
+            digest.update(f"{f}|{storage.signature(spark, f)}".encode())
     return digest.hexdigest()[:16]
 
 
@@ -122,14 +122,17 @@ def read_published(spark: SparkSession, root: str) -> Warehouse:
     )
 
 
-def refresh_warehouse(spark: SparkSession, base_dir: str, root: str, n: int = 20) -> DataFrame:
-    """Whole load: staged history, calendar, company versions, facts with EMA.
+LANDING_INPUTS = ["price_rows", "company_profiles", "index_members"]
 
-    Rows with a NULL price or volume are quarantined; the result is checked
-    with :func:`check_constraints` and published only when every count is 0.
-    Returns one row of counts of what was published.
+
+def materialize(spark: SparkSession, base_dir: str, root: str, n: int = 20) -> tuple[str, Warehouse]:
+    """Write (or reuse) the warehouse snapshot of the current inputs.
+
+    The snapshot folder is named by a fingerprint of the input files, so the
+    same inputs always map to the same, already written tables: analytical
+    queries read the stored measures instead of recomputing them.
     """
-    snap = f"{root}/snapshots/{input_fingerprint(spark, base_dir, ['price_rows', 'company_profiles', 'index_members'], str(n))}"
+    snap = f"{root}/snapshots/{input_fingerprint(spark, base_dir, LANDING_INPUTS, str(n))}"
     history = stage(spark, f"{snap}/stg_daily_prices", lambda: merge_price_history(tables.price_rows(spark, base_dir)))
     stage(spark, f"{snap}/quarantine", lambda: quarantined_rows(history))
     dim_date = stage(spark, f"{snap}/dim_date", lambda: build_dim_date(history))
@@ -141,11 +144,22 @@ def refresh_warehouse(spark: SparkSession, base_dir: str, root: str, n: int = 20
         ),
     )
     fact = _write_fact(spark, f"{snap}/fact_daily_quote", lambda: with_ema(fact_candidates(history, dim_company, n), n))
-    checks = stage(spark, f"{snap}/checks", lambda: check_constraints(dim_date, dim_company, fact))
+    return snap, Warehouse(history=history, dim_date=dim_date, dim_company=dim_company, fact=fact)
+
+
+def refresh_warehouse(spark: SparkSession, base_dir: str, root: str, n: int = 20) -> DataFrame:
+    """Whole load: staged history, calendar, company versions, facts with EMA.
+
+    Rows with a NULL price or volume are quarantined; the result is checked
+    with :func:`check_constraints` and published only when every count is 0.
+    Returns one row of counts of what was published.
+    """
+    snap, wh = materialize(spark, base_dir, root, n)
+    checks = stage(spark, f"{snap}/checks", lambda: check_constraints(wh.dim_date, wh.dim_company, wh.fact))
     bad = _violations(checks)
     if bad:
         raise ValidationError(f"warehouse snapshot {snap} breaks constraints: {bad}")
-    audit = stage(spark, f"{snap}/audit", lambda: load_audit(history, fact, dim_company, dim_date))
+    audit = stage(spark, f"{snap}/audit", lambda: load_audit(wh.history, wh.fact, wh.dim_company, wh.dim_date))
     publish(spark, root, snap)
     return audit
 
