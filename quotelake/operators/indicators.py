@@ -131,7 +131,8 @@ def _ema_segments(alpha: float):
         ordered = table.take(pc.sort_indices(table, sort_keys=[("_group", "ascending"), ("_order", "ascending")]))
         closes = pd.Series(ordered.column("_close").to_numpy(zero_copy_only=False))
         groups = pd.Series(ordered.column("_group").to_numpy(zero_copy_only=False))
-        ema = closes.groupby(groups, sort=False).transform(lambda s: s.ewm(alpha=alpha, adjust=False).mean())
+        ema = closes.groupby(groups, sort=False).ewm(alpha=alpha, adjust=False).mean()
+        ema = ema.reset_index(level=0, drop=True).sort_index()
         return ordered.append_column("_ema", pa.array(ema.to_numpy(dtype=np.float64), type=pa.float64()))
 
     return run
