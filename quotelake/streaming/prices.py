@@ -48,14 +48,14 @@ def _append_changes(log_dir: str):
 
 
 def read_landing_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed price lines as a stream from a folder of Parquet files.
+    """Landed price lines as a stream from a folder (or glob pattern) of Parquet files.
 
     A single file is watched through its folder with a file-name filter.
     """
     reader = spark.readStream.schema(PRICE_ROWS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if not storage.is_dir(spark, source):
+    if "*" not in source and storage.exists(spark, source) and not storage.is_dir(spark, source):
         folder, _, name = source.rstrip("/").rpartition("/")
         reader, source = reader.option("pathGlobFilter", name), folder
     return reader.parquet(source)
