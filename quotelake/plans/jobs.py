@@ -541,3 +541,21 @@ def quality_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
             "duplicate_profile_symbols": Q.count_as_violations(dup_profiles),
         }
     )
+
+
+# --------------------------------------------------------------------------- load reports
+
+
+def quarantined_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged rows held back from the fact because a price or the volume is NULL."""
+    return IND.quarantined_rows(staged_history(spark, base_dir))
+
+
+def unmatched_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged series rows (symbol, trade_date) with no company version valid on their date."""
+    return FT.unmatched_history(staged_history(spark, base_dir), _company_dimension(spark, base_dir))
+
+
+def profile_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile snapshot rows the company dimension cannot apply, with the reason."""
+    return D.profile_rejects(tables.company_profiles(spark, base_dir), _members(spark, base_dir))

@@ -25,10 +25,13 @@ CSV_COLUMNS = {
 
 
 def write_set(df: DataFrame, path: str, name: str) -> int:
-    """Write one staging set as CSV with an upper-case header; returns the rows written."""
+    """Write one staging set as CSV with an upper-case header into a new folder; returns the rows written.
+
+    A later hand-over writes another folder, which readers then take instead.
+    """
     obs = Observation(f"rows_{name}")
     cols = [F.col(c).alias(c.upper()) for c in CSV_COLUMNS[name]]
-    df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
     return int(obs.get["rows"])
 
 
