@@ -136,3 +136,31 @@ def test_load_staging_csv_keeps_tables_without_files(spark, sf0001):
                                          "feed:daily-eod").collect()}
     assert {k: v[0] for k, v in second.items()} == {k: v[0] for k, v in first.items()}
     assert not any(replaced for _, replaced in second.values())
+
+
+def test_file_readers_match_payload_parsers(spark, sf001):
+    """Write the landed payloads out as files and read them back as a folder."""
+    from pathlib import Path
+
+    from quotelake.sources import files, tables
+
+    folder = Path(tempfile.mkdtemp(prefix="raw-"))
+    (folder / "prices").mkdir()
+    (folder / "profiles").mkdir()
+    raw = tables.price_payloads(spark, sf001)
+    accepted = payloads.parse_price_payloads(raw)
+    # Only the newest payload per file name is written, as a file store keeps one file per name.
+    newest = {}
+    for r in raw.orderBy("fetched_at").collect():
+        newest[r["file_name"]] = r
+    for name, r in newest.items():
+        (folder / "prices" / name).write_text(r["body"], encoding="utf-8")
+    from_files = files.read_price_files(spark, str(folder / "prices")).drop("file_name")
+    kept = accepted.join(spark.createDataFrame([(r["payload_id"],) for r in newest.values()], "payload_id long"),
+                         "payload_id").select("symbol", "trade_date", "open_price", "high_price", "low_price",
+                                              "close_price", "volume")
+    assert sorted(from_files.collect()) == sorted(kept.collect())
+    for r in tables.profile_payloads(spark, sf001).collect():
+        (folder / "profiles" / f"{r['payload_id']}-{r['file_name']}").write_text(r["body"], encoding="utf-8")
+    profiles = files.read_profile_files(spark, str(folder / "profiles"))
+    assert profiles.count() == payloads.parse_profile_payloads(tables.profile_payloads(spark, sf001)).count()
