@@ -14,6 +14,10 @@ from quotelake.functions import exact_mean, pct_change, round_to, sample_stddev,
 from quotelake.operators.quantiles import median_ranks, select_ranks
 from quotelake.schemas import PRICE_COLUMNS
 
+# Accuracy of the approximate quantiles that narrow the exact median search:
+# their rank error is at most m / accuracy, well inside the hinted range.
+HINT_ACCURACY = 10_000
+
 NUMERIC_FIELDS = [("OPEN_PRICE", "open_price", 4), ("HIGH_PRICE", "high_price", 5), ("LOW_PRICE", "low_price", 5),
                   ("CLOSE_PRICE", "close_price", 5), ("VOLUME", "volume", 2)]
 
@@ -59,7 +63,8 @@ def _field_scale(col: str) -> int:
     return 0 if col == "volume" else 4
 
 
-def _numeric_aggregates(prices: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
+def _numeric_aggregates(prices: DataFrame, approx_accuracy: int | None = None, hint_accuracy: int | None = None
+                        ) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n")]
     for name, col, places in NUMERIC_FIELDS:
         value = F.col(col).cast("decimal(38,0)") if col == "volume" else F.col(col)
@@ -72,6 +77,11 @@ def _numeric_aggregates(prices: DataFrame, approx_accuracy: int | None = None) -
         ]
         if approx_accuracy:
             aggs.append(F.percentile_approx(col, 0.5, approx_accuracy).cast("decimal(24,5)").alias(f"{name}_med"))
+        if hint_accuracy:
+            delta = 4.0 / hint_accuracy
+            aggs.append(
+                F.percentile_approx(col, [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], hint_accuracy).alias(f"{name}_hint")
+            )
     return prices.agg(*aggs)
 
 
@@ -97,25 +107,30 @@ def numeric_profile(prices: DataFrame) -> DataFrame:
     """Minimum, maximum, mean, exact median, standard deviation, rows and NULLs of
     the five numeric price fields.
 
-    One aggregate pass gives everything but the medians; these come from a
-    radix selection over the same columns (see :mod:`quotelake.operators.quantiles`).
+    One aggregate pass gives everything but the medians, plus approximate
+    quantiles just below and above the middle; the exact medians then come
+    from a radix selection over that narrow range, counting the values below
+    it (see :mod:`quotelake.operators.quantiles`).
     """
-    wide = _numeric_aggregates(prices)
+    wide = _numeric_aggregates(prices, hint_accuracy=HINT_ACCURACY)
     stats = wide.collect()[0]
-    ranks, bounds = {}, {}
+    ranks, bounds, hints = {}, {}, {}
     for name, col, _places in NUMERIC_FIELDS:
         m = stats[f"{name}_m"]
         if m:
             scale = _field_scale(col)
             ranks[name] = median_ranks(m)
             bounds[name] = (int(stats[f"{name}_min"] * 10**scale), int(stats[f"{name}_max"] * 10**scale))
+            lo, hi = stats[f"{name}_hint"]
+            for r in ranks[name]:
+                hints[(name, r)] = (int(lo * 10**scale), int(hi * 10**scale))
     values = prices.select(
         F.inline(
             F.array(*[F.struct(F.lit(name).alias("key"), _units(col, _field_scale(col)).alias("u"))
                       for name, col, _ in NUMERIC_FIELDS])
         )
     ).filter(F.col("u").isNotNull())
-    picked = select_ranks(values, ranks, bounds) if ranks else {}
+    picked = select_ranks(values, ranks, bounds, hints=hints) if ranks else {}
     medians = {}
     for name, col, places in NUMERIC_FIELDS:
         if name not in ranks:

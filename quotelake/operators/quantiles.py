@@ -35,30 +35,41 @@ class _Target:
 
 
 def select_ranks(values: DataFrame, ranks: dict[str, list[int]], bounds: dict[str, tuple[int, int]],
-                 buckets: int = BUCKETS) -> dict[tuple[str, int], int]:
+                 buckets: int = BUCKETS, hints: dict[tuple[str, int], tuple[int, int]] | None = None
+                 ) -> dict[tuple[str, int], int]:
     """Values at 1-based ``ranks`` (ascending) of each key.
 
     ``values`` has columns ``key`` (string) and ``u`` (long, non-NULL).
-    ``bounds`` gives each key's (min, max).  Returns {(key, rank): value}.
+    ``bounds`` gives each key's (min, max).  ``hints`` may give, per
+    (key, rank), a narrower range believed to hold the value (for instance
+    from an approximate quantile); the first pass counts the values below it
+    and falls back to the full range if the value is not inside.
+    Returns {(key, rank): value}.
     """
     spark = values.sparkSession
-    targets = []
+    hints = hints or {}
+    targets, below = [], {}
     for key, wanted in ranks.items():
         lo, hi = bounds[key]
         for r in wanted:
-            targets.append(_Target(key, len(targets), r, r, int(lo), int(hi)))
+            t = _Target(key, len(targets), r, r, int(lo), int(hi))
+            if (key, r) in hints:
+                t.lo, t.hi = max(t.lo, int(hints[(key, r)][0])), min(t.hi, int(hints[(key, r)][1]))
+                below[t.tid] = (int(lo), int(hi))
+            targets.append(t)
     while True:
         active = [t for t in targets if not t.done]
         if not active:
             break
         spec = spark.createDataFrame(
-            [(t.key, t.tid, t.lo, t.hi, max(1, -(-(t.hi - t.lo + 1) // buckets))) for t in active],
-            "key string, tid int, lo long, hi long, width long",
+            [(t.key, t.tid, t.lo, t.hi, max(1, -(-(t.hi - t.lo + 1) // buckets)), t.tid in below) for t in active],
+            "key string, tid int, lo long, hi long, width long, count_below boolean",
         )
+        in_range = (F.col("u") >= F.col("lo")) & (F.col("u") <= F.col("hi"))
         hist = (
             values.join(F.broadcast(spec), "key")
-            .filter((F.col("u") >= F.col("lo")) & (F.col("u") <= F.col("hi")))
-            .groupBy("tid", F.expr("(u - lo) div width").alias("b"))
+            .filter(in_range | (F.col("count_below") & (F.col("u") < F.col("lo"))))
+            .groupBy("tid", F.when(F.col("u") < F.col("lo"), F.lit(-1)).otherwise(F.expr("(u - lo) div width")).alias("b"))
             .agg(F.count(F.lit(1)).alias("n"))
         )
         counts: dict[int, list[tuple[int, int]]] = {}
@@ -66,8 +77,17 @@ def select_ranks(values: DataFrame, ranks: dict[str, list[int]], bounds: dict[st
             counts.setdefault(row["tid"], []).append((row["b"], row["n"]))
         for t in active:
             width = max(1, -(-(t.hi - t.lo + 1) // buckets))
+            found = counts.get(t.tid, [])
+            if t.tid in below:
+                full = below.pop(t.tid)
+                t.rank -= sum(n for b, n in found if b == -1)
+                inside = sum(n for b, n in found if b >= 0)
+                if t.rank < 1 or t.rank > inside:
+                    # The hint missed: search the whole range instead.
+                    t.rank, (t.lo, t.hi) = t.want, full
+                    continue
             seen = 0
-            for b, n in sorted(counts.get(t.tid, [])):
+            for b, n in sorted(x for x in found if x[0] >= 0):
                 if seen + n >= t.rank:
                     t.rank -= seen
                     t.lo, t.hi = t.lo + b * width, min(t.hi, t.lo + (b + 1) * width - 1)

@@ -18,6 +18,7 @@ import hashlib
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,14 +57,19 @@ def stage(spark: SparkSession, path: str, build: Callable[[], DataFrame], partit
     Each try writes a new ``attempt-*`` folder and never replaces anything, so
     an interrupted try leaves only an unfinished folder that readers ignore.
     """
-    df = build()
     done = complete_attempt(spark, path)
-    if done is None:
-        done = f"{path}/attempt-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(done)
+    if done is not None:
+        try:
+            return spark.read.parquet(done)
+        except AnalysisException:
+            # A finished write of no rows leaves no file to take the schema from.
+            return spark.read.schema(build().schema).parquet(done)
+    df = build()
+    done = f"{path}/attempt-{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(done)
     return spark.read.schema(df.schema).parquet(done)
 
 
@@ -124,6 +130,9 @@ def read_published(spark: SparkSession, root: str) -> Warehouse:
 
 LANDING_INPUTS = ["price_rows", "company_profiles", "index_members"]
 
+# Snapshots already opened in a session: their tables are immutable once written.
+_OPENED: dict[tuple[str, str], Warehouse] = {}
+
 
 def materialize(spark: SparkSession, base_dir: str, root: str, n: int = 20) -> tuple[str, Warehouse]:
     """Write (or reuse) the warehouse snapshot of the current inputs.
@@ -133,6 +142,9 @@ def materialize(spark: SparkSession, base_dir: str, root: str, n: int = 20) -> t
     queries read the stored measures instead of recomputing them.
     """
     snap = f"{root}/snapshots/{input_fingerprint(spark, base_dir, LANDING_INPUTS, str(n))}"
+    key = (spark.sparkContext.applicationId, snap)
+    if key in _OPENED:
+        return snap, _OPENED[key]
     history = stage(spark, f"{snap}/stg_daily_prices", lambda: merge_price_history(tables.price_rows(spark, base_dir)))
     stage(spark, f"{snap}/quarantine", lambda: quarantined_rows(history))
     dim_date = stage(spark, f"{snap}/dim_date", lambda: build_dim_date(history))
@@ -144,7 +156,8 @@ def materialize(spark: SparkSession, base_dir: str, root: str, n: int = 20) -> t
         ),
     )
     fact = _write_fact(spark, f"{snap}/fact_daily_quote", lambda: with_ema(fact_candidates(history, dim_company, n), n))
-    return snap, Warehouse(history=history, dim_date=dim_date, dim_company=dim_company, fact=fact)
+    _OPENED[key] = Warehouse(history=history, dim_date=dim_date, dim_company=dim_company, fact=fact)
+    return snap, _OPENED[key]
 
 
 def refresh_warehouse(spark: SparkSession, base_dir: str, root: str, n: int = 20) -> DataFrame:
