@@ -58,6 +58,38 @@ def merge_price_history(rows: DataFrame) -> DataFrame:
     return winning_lines(rows).select(*HISTORY_COLUMNS)
 
 
+def append_to_history(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Add a batch of landed lines to a stored history; a stored row always wins.
+
+    ``existing`` has the staged history columns, ``incoming`` the landed line
+    columns.  New (symbol, trade_date) keys take the incoming winner; keys
+    already stored keep their row, even when the batch restates it.  An empty
+    batch leaves the history unchanged.
+    """
+    stored = existing.select(F.lit(0).alias("_batch"), *HISTORY_COLUMNS, F.lit(0).cast("int").alias("line_no"))
+    batch = keyed_rows(incoming).select(F.lit(1).alias("_batch"), *HISTORY_COLUMNS, "line_no")
+    order = ["_batch", *WINNER_ORDER]
+    winner = F.min(F.struct(*[F.col(c) for c in order + _VALUE_COLUMNS])).alias("w")
+    return (
+        stored.unionByName(batch)
+        .groupBy("symbol", "trade_date")
+        .agg(winner)
+        .select("symbol", "trade_date", "w.*")
+        .select(*HISTORY_COLUMNS)
+    )
+
+
+def restrict_to_universe(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Keep the lines of the configured symbols (a one-column ``symbol`` frame)."""
+    return rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+
+
+def stamp_audit_columns(rows: DataFrame, load_ts, source_name: str | None = None) -> DataFrame:
+    """Add the load time (and, when given, the source name) chosen by the caller."""
+    out = rows.withColumn("load_ts", F.lit(load_ts).cast("timestamp"))
+    return out.withColumn("source_name", F.lit(source_name).cast("string")) if source_name is not None else out
+
+
 def scan_staged_prices(history: DataFrame) -> DataFrame:
     """The staged history newest first (trade_date descending, then symbol)."""
     return history.select("symbol", "trade_date", *PRICE_COLUMNS, "volume").orderBy(

@@ -172,3 +172,19 @@ def test_sector_change_restarts_ema_and_keeps_sma(spark):
     before = next(r for r in star if r["full_date"] == dt.date(2024, 2, 29))
     assert first_new["ema_20"] == first_new["close_price"]
     assert first_new["sma_20"] is not None and before["sma_20"] is not None
+
+
+def test_append_to_history_keeps_stored_rows(spark):
+    stored = H.merge_price_history(price_rows(spark, [
+        (1, 1, "S", dt.date(2024, 1, 2), 10, 10, 10, 10, 5, dt.datetime(2024, 1, 3), "a"),
+    ]))
+    batch = price_rows(spark, [
+        (2, 1, "S", dt.date(2024, 1, 2), 11, 11, 11, 11, 5, dt.datetime(2023, 1, 1), "b"),
+        (2, 2, "S", dt.date(2024, 1, 3), 12, 12, 12, 12, 5, dt.datetime(2023, 1, 1), "b"),
+        (2, 3, None, dt.date(2024, 1, 3), 12, 12, 12, 12, 5, dt.datetime(2023, 1, 1), "b"),
+    ])
+    merged = {r["trade_date"]: r["close_price"] for r in H.append_to_history(stored, batch).collect()}
+    assert merged == {dt.date(2024, 1, 2): Decimal("10.0000"), dt.date(2024, 1, 3): Decimal("12.0000")}
+    assert sorted(H.append_to_history(stored, batch.limit(0)).collect()) == sorted(stored.collect())
+    universe = spark.createDataFrame([("S",)], "symbol string")
+    assert H.restrict_to_universe(batch, universe).count() == 2
