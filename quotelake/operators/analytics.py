@@ -2,8 +2,9 @@
 
 ``star`` holds every company version; most queries read only the current
 versions (``is_current = 'Y'``).  Per-symbol windows are bounded by the
-calendar; windows over a whole sector are replaced by per-day aggregates or
-prefix sums so a large sector never lands in a single task.
+calendar; windows over a whole sector are replaced by per-day aggregates or by
+position chunks with overlapping edges, so a large sector never lands in a
+single task.
 """
 
 from __future__ import annotations
@@ -338,47 +339,38 @@ def _momentum(w_sum, v_sum):
     return exact, approx
 
 
-def sector_momentum(star: DataFrame, n: int = 60) -> DataFrame:
+def sector_momentum(star: DataFrame, n: int = 60, chunk: int = 1 << 20) -> DataFrame:
     """Volume-weighted mean return over each sector's last n company-day rows.
 
-    Rows of a sector are ordered by (full_date, symbol).  Instead of a window
-    over a whole sector (one task per sector), each row gets its position and
-    prefix sums from per-day totals (a window over the sector's days) plus a
-    running sum within its day; the frame sum is the prefix sum minus the
-    prefix sum n positions earlier, found by an equi-join on position.  All
-    sums are exact decimals, so the difference is exact.
+    Rows of a sector are ordered by (full_date, symbol).  A window over a
+    whole sector would put the sector in one task, so each row first gets its
+    position in the sector (per-day counts, a window over the sector's days,
+    plus the row's place within its day).  Positions are cut into chunks of
+    ``chunk`` rows; each chunk also receives the n - 1 rows before it, so a
+    window partitioned by (sector, chunk) sees every frame whole.  Sums stay
+    exact decimals.
     """
     rows = _momentum_inputs(star)
-    daily = rows.groupBy("sector", "full_date").agg(
-        F.count(F.lit(1)).alias("_c"), F.sum("_w").alias("_dw"), F.sum("_v").alias("_dv")
-    )
+    daily = rows.groupBy("sector", "full_date").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy("sector").orderBy("full_date").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = daily.select(
-        "sector",
-        "full_date",
-        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_c0"),
-        F.coalesce(F.sum("_dw").over(before), F.lit(0)).alias("_w0"),
-        F.coalesce(F.sum("_dv").over(before), F.lit(0)).alias("_v0"),
-    )
-    within = Window.partitionBy("sector", "full_date").orderBy("symbol").rowsBetween(Window.unboundedPreceding, 0)
-    prefixed = rows.join(offsets, ["sector", "full_date"]).select(
+    offsets = daily.select("sector", "full_date", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_c0"))
+    within = Window.partitionBy("sector", "full_date").orderBy("symbol")
+    placed = rows.join(offsets, ["sector", "full_date"]).withColumn(
+        "pos", F.col("_c0") + F.row_number().over(within)
+    ).withColumn("_chunk", F.expr(f"(pos - 1) div {chunk}"))
+    halo = placed.filter(F.expr(f"(pos - 1) % {chunk} >= {chunk - (n - 1)}")).withColumn("_chunk", F.col("_chunk") + 1)
+    framed_rows = placed.withColumn("_own", F.lit(True)).unionByName(halo.withColumn("_own", F.lit(False)))
+    frame = Window.partitionBy("sector", "_chunk").orderBy("pos").rowsBetween(-(n - 1), 0)
+    framed = framed_rows.select(
         "sector",
         "symbol",
         "full_date",
-        (F.col("_c0") + F.count(F.lit(1)).over(within)).alias("pos"),
-        (F.col("_w0") + F.sum("_w").over(within)).cast("decimal(38,4)").alias("sw"),
-        (F.col("_v0") + F.sum("_v").over(within)).cast("decimal(38,0)").alias("sv"),
-    )
-    earlier = prefixed.select(
-        "sector", (F.col("pos") + n).alias("pos"), F.col("sw").alias("sw0"), F.col("sv").alias("sv0")
-    )
-    start = prefixed.filter(F.col("pos") == n).select(
-        "sector", "pos", F.lit(0).cast("decimal(38,4)").alias("sw0"), F.lit(0).cast("decimal(38,0)").alias("sv0")
-    )
-    framed = prefixed.filter(F.col("pos") > n).join(earlier, ["sector", "pos"]).unionByName(
-        prefixed.join(start, ["sector", "pos"])
-    )
-    exact, approx = _momentum(F.col("sw") - F.col("sw0"), F.col("sv") - F.col("sv0"))
+        "pos",
+        "_own",
+        F.sum("_w").over(frame).alias("_fw"),
+        F.sum("_v").over(frame).alias("_fv"),
+    ).filter(F.col("_own") & (F.col("pos") >= n))
+    exact, approx = _momentum(F.col("_fw"), F.col("_fv"))
     scored = framed.select("sector", "symbol", "full_date", exact.alias("_m"), approx.alias("_ma"))
     rank = F.rank().over(Window.partitionBy("full_date").orderBy(F.col("_ma").desc_nulls_first()))
     return scored.select(

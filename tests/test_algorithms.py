@@ -142,7 +142,10 @@ def test_sector_momentum_matches_a_plain_window(spark):
         "volume bigint, traded_value decimal(20,2), daily_return_pct decimal(10,4), sma_20 decimal(12,4), "
         "ema_20 decimal(12,4), volatility_20 decimal(10,4), company_key bigint"))
     got = {(r["sector"], r["symbol"], r["full_date"]): (r["momentum_60d"], r["sector_rank"])
-           for r in A.sector_momentum(star, n=20).collect()}
+           for r in A.sector_momentum(star, n=20, chunk=37).collect()}
+    one_chunk = {(r["sector"], r["symbol"], r["full_date"]): (r["momentum_60d"], r["sector_rank"])
+                 for r in A.sector_momentum(star, n=20).collect()}
+    assert got == one_chunk
     frame = Window.partitionBy("sector").orderBy("full_date", "symbol").rowsBetween(-19, 0)
     w = F.col("daily_return_pct") * F.col("volume")
     plain = star.select(
