@@ -346,9 +346,9 @@ def sector_momentum(star: DataFrame, n: int = 60, chunk: int = 1 << 20) -> DataF
     whole sector would put the sector in one task, so each row first gets its
     position in the sector (per-day counts, a window over the sector's days,
     plus the row's place within its day).  Positions are cut into chunks of
-    ``chunk`` rows; each chunk also receives the n - 1 rows before it, so a
-    window partitioned by (sector, chunk) sees every frame whole.  Sums stay
-    exact decimals.
+    ``chunk`` rows; each chunk also receives the n rows before it, so within a
+    window partitioned by (sector, chunk) a frame's sum is the running sum
+    minus the running sum n rows earlier: linear work, exact decimals.
     """
     rows = _momentum_inputs(star)
     daily = rows.groupBy("sector", "full_date").agg(F.count(F.lit(1)).alias("_c"))
@@ -358,17 +358,20 @@ def sector_momentum(star: DataFrame, n: int = 60, chunk: int = 1 << 20) -> DataF
     placed = rows.join(offsets, ["sector", "full_date"]).withColumn(
         "pos", F.col("_c0") + F.row_number().over(within)
     ).withColumn("_chunk", F.expr(f"(pos - 1) div {chunk}"))
-    halo = placed.filter(F.expr(f"(pos - 1) % {chunk} >= {chunk - (n - 1)}")).withColumn("_chunk", F.col("_chunk") + 1)
+    halo = placed.filter(F.expr(f"(pos - 1) % {chunk} >= {chunk - n}")).withColumn("_chunk", F.col("_chunk") + 1)
     framed_rows = placed.withColumn("_own", F.lit(True)).unionByName(halo.withColumn("_own", F.lit(False)))
-    frame = Window.partitionBy("sector", "_chunk").orderBy("pos").rowsBetween(-(n - 1), 0)
-    framed = framed_rows.select(
-        "sector",
-        "symbol",
-        "full_date",
-        "pos",
-        "_own",
-        F.sum("_w").over(frame).alias("_fw"),
-        F.sum("_v").over(frame).alias("_fv"),
+    ordered = Window.partitionBy("sector", "_chunk").orderBy("pos")
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    sums = framed_rows.select(
+        "sector", "_chunk", "symbol", "full_date", "pos", "_own",
+        F.sum("_w").over(running).alias("_sw"),
+        F.sum("_v").over(running).alias("_sv"),
+    )
+    # Frame sum = running sum here minus the running sum n rows earlier (0 before the first row).
+    framed = sums.select(
+        "sector", "symbol", "full_date", "pos", "_own",
+        (F.col("_sw") - F.coalesce(F.lag("_sw", n).over(ordered), F.lit(0))).cast("decimal(38,4)").alias("_fw"),
+        (F.col("_sv") - F.coalesce(F.lag("_sv", n).over(ordered), F.lit(0))).cast("decimal(38,0)").alias("_fv"),
     ).filter(F.col("_own") & (F.col("pos") >= n))
     exact, approx = _momentum(F.col("_fw"), F.col("_fv"))
     scored = framed.select("sector", "symbol", "full_date", exact.alias("_m"), approx.alias("_ma"))

@@ -52,6 +52,13 @@ def _order(key: str, order: str):
     return Window.partitionBy(key).orderBy(order)
 
 
+def _last_rows_sum(value: Column, w, n: int) -> Column:
+    """Exact sum of this and the n - 1 previous values: the running sum minus the
+    running sum n rows back.  Linear work, where a sliding frame re-adds n values per row."""
+    running = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return running - F.coalesce(F.lag(running, n).over(w), F.lit(0))
+
+
 def raw_return(close: Column, prev_close: Column) -> Column:
     """Unrounded percent change against the previous close (NULL after a zero close)."""
     return pct_change(close, F.when(prev_close != 0, prev_close))
@@ -75,7 +82,7 @@ def with_measures(series: DataFrame, n: int = 20, key: str = "symbol", order: st
     staged = series.withColumn("_ret", ret)
     ret_d = F.col("_ret").cast("double")
     vol = F.when(F.count("_ret").over(frame) == 1, F.lit(0.0)).otherwise(F.stddev_samp(ret_d).over(frame))
-    sma = F.sum("close_price").over(frame) / F.lit(n)
+    sma = _last_rows_sum(F.col("close_price"), w, n) / F.lit(n)
     return staged.select(
         *series.columns,
         round_to("_ret", 4, "decimal(10,4)").alias("daily_return_pct"),
@@ -109,8 +116,9 @@ def intraday_range(series: DataFrame) -> DataFrame:
 
 
 def sma(series: DataFrame, n: int = 20) -> DataFrame:
-    frame = _order("symbol", "trade_date").rowsBetween(-(n - 1), 0)
-    mean = F.sum("close_price").over(frame) / F.lit(n)
+    w = _order("symbol", "trade_date")
+    frame = w.rowsBetween(-(n - 1), 0)
+    mean = _last_rows_sum(F.col("close_price"), w, n) / F.lit(n)
     full = F.count(F.lit(1)).over(frame) == n
     return series.select("symbol", "trade_date", F.when(full, round_to(mean, 4, "decimal(12,4)")).alias("sma_20"))
 
