@@ -312,12 +312,12 @@ def refresh_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
-    wh = warehouse(spark, base_dir)
+    wh = stored_warehouse(spark, base_dir)
     return Q.check_constraints(wh.dim_date, wh.dim_company, wh.fact)
 
 
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    wh = warehouse(spark, base_dir)
+    wh = stored_warehouse(spark, base_dir)
     return Q.load_audit(wh.history, wh.fact, wh.dim_company, wh.dim_date)
 
 
