@@ -112,12 +112,24 @@ _PROFILE_SCHEMA = T.StructType(
 )
 
 
+def _symbol_as(dtype) -> T.StructType:
+    return T.StructType([T.StructField("Symbol", dtype, True)])
+
+
 def _parsed_profiles(payloads: DataFrame) -> DataFrame:
-    parsed = F.from_json(
-        F.col("body"), _PROFILE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-    )
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+    parsed = F.from_json(F.col("body"), _PROFILE_SCHEMA, options)
     is_object = F.ltrim(F.col("body")).startswith("{") & F.rtrim(F.col("body")).endswith("}")
-    return payloads.select("payload_id", "fetched_at", "body", parsed.alias("p"), is_object.alias("_obj"))
+    # The text schema turns numbers, booleans and nested values into text; reading the
+    # Symbol again as a number and as a boolean tells those apart from a string.
+    not_text = (
+        F.from_json(F.col("body"), _symbol_as(T.DoubleType()), {"mode": "PERMISSIVE"}).getField("Symbol").isNotNull()
+        | F.from_json(F.col("body"), _symbol_as(T.BooleanType()), {"mode": "PERMISSIVE"}).getField("Symbol").isNotNull()
+        | parsed.getField("Symbol").rlike(r"^[\[{]")
+    )
+    return payloads.select(
+        "payload_id", "fetched_at", "body", parsed.alias("p"), is_object.alias("_obj"), not_text.alias("_not_text")
+    )
 
 
 def profile_payload_rejects(payloads: DataFrame) -> DataFrame:
@@ -125,6 +137,7 @@ def profile_payload_rejects(payloads: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("_obj") | F.col("p").isNull() | F.col("p._corrupt").isNotNull(), "invalid_json")
         .when(F.col("p.Symbol").isNull() | (F.col("p.Symbol") == ""), "missing_symbol")
+        .when(F.col("_not_text"), "symbol_not_text")
     )
     return p.select("payload_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
 

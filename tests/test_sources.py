@@ -58,6 +58,9 @@ def test_profile_payloads(spark):
         ("overviewY.json", "{}"),
         ("overviewZ.json", '{"Symbol": "ZZZ", "Name": "Trunc'),
         ("overviewN.json", '{"Symbol": null}'),
+        ("overviewM.json", '{"Symbol": 123}'),
+        ("overviewO.json", '{"Symbol": {"x": "AAA"}}'),
+        ("overviewP.json", '{"Symbol": "AAA"} trailing'),
     ]
     raw = _payloads(spark, bodies)
     ok = {r["payload_id"]: r for r in payloads.parse_profile_payloads(raw).collect()}
@@ -67,7 +70,7 @@ def test_profile_payloads(spark):
         "AAA", 'Société "A"', None, None, "None")
     assert ok[2]["company_name"] == "B, Inc"
     rejected = {r["payload_id"] for r in payloads.profile_payload_rejects(raw).collect()}
-    assert rejected == {3, 4, 5, 6}
+    assert rejected == {3, 4, 5, 6, 7, 8, 9}
 
 
 def test_member_pages(spark):
