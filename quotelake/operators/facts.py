@@ -71,6 +71,19 @@ def build_fact_daily_quote(history: DataFrame, dim_company: DataFrame, n: int =
     return with_ema(fact_candidates(history, dim_company, n), n).select(*FACT_COLUMNS)
 
 
+def merge_insert_facts(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Insert-only merge on (date_key, company_key): candidates whose key is not
+    stored are added; stored rows are never corrected.  Running it again with
+    the same candidates adds nothing."""
+    new = candidates.join(stored.select("date_key", "company_key"), ["date_key", "company_key"], "left_anti")
+    return stored.select(*FACT_COLUMNS).unionByName(new.select(*FACT_COLUMNS))
+
+
+def merge_update_ema(stored: DataFrame, n: int = 20) -> DataFrame:
+    """Recompute ema_20 on every stored row, per company version, from the stored closes."""
+    return with_ema(stored, n).select(*FACT_COLUMNS)
+
+
 def unmatched_history(history: DataFrame, dim_company: DataFrame) -> DataFrame:
     """Series rows dropped for lack of a valid company version."""
     series = price_series(history).select("symbol", "trade_date")

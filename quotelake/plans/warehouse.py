@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators.dimensions import build_company_dimension, build_dim_date, stage_index_members
-from quotelake.operators.facts import Warehouse, fact_candidates
+from quotelake.operators.facts import Warehouse, fact_candidates, merge_insert_facts, merge_update_ema
 from quotelake.operators.history import merge_price_history
 from quotelake.operators.indicators import quarantined_rows, with_ema
 from quotelake.operators.quality import check_constraints, load_audit
@@ -209,9 +209,7 @@ def incremental_fact_load(spark: SparkSession, base_dir: str, root: str, cutoffs
             seen = rows.filter(F.col("load_ts") < F.lit(cut))
             history = merge_price_history(seen)
             dim = build_company_dimension(profiles.filter(F.col("snapshot_date") < F.lit(cut.date())), members)
-            candidates = fact_candidates(history, dim, n)
-            new = candidates.join(previous.select("date_key", "company_key"), ["date_key", "company_key"], "left_anti")
-            return with_ema(previous.unionByName(new), n)
+            return merge_update_ema(merge_insert_facts(previous, fact_candidates(history, dim, n)), n)
 
         stored = _write_fact(spark, folder, build)
     return stored
