@@ -189,7 +189,7 @@ def load_staging_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the staging CSV files, then truncate-and-reload the staging tables from them."""
     folder = scratch_path(spark, "staging_load")
     write_staging_csv_to(spark, base_dir, f"{folder}/csv")
-    return load_staging_csv_from(spark, f"{folder}/csv", f"{folder}/tables", dt.datetime(2027, 1, 1), "feed:daily-eod")
+    return load_staging_csv_from(spark, f"{folder}/csv", f"{folder}/tables", dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc), "feed:daily-eod")
 
 
 def scan_staging_prices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -257,7 +257,7 @@ def build_dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write(D.build_dim_date(staged_history(spark, base_dir)), scratch_path(spark, "dim_date"))
 
 
-def extend_dim_date(spark: SparkSession, base_dir: str, cutoff: dt.datetime = dt.datetime(2020, 1, 1)) -> DataFrame:
+def extend_dim_date(spark: SparkSession, base_dir: str, cutoff: dt.datetime = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Build a calendar from the lines landed before ``cutoff``, then append the days
     a load of all lines adds."""
     rows = tables.price_rows(spark, base_dir)

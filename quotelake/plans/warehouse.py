@@ -181,7 +181,8 @@ def refresh_warehouse(spark: SparkSession, base_dir: str, root: str, n: int = 20
 
 
 def yearly_cutoffs(first_year: int = 2012, last_year: int = 2027) -> list[dt.datetime]:
-    return [dt.datetime(y, 1, 1) for y in range(first_year, last_year + 1)]
+    """Midnight UTC of 1 January of each year."""
+    return [dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in range(first_year, last_year + 1)]
 
 
 def incremental_fact_load(spark: SparkSession, base_dir: str, root: str, cutoffs: list[dt.datetime] | None = None,

@@ -90,7 +90,7 @@ def test_failed_validation_publishes_nothing(spark, sf0001, monkeypatch):
 
 def test_incremental_load_keeps_stored_rows(spark, sf0001):
     root = tempfile.mkdtemp(prefix="inc-")
-    cut = [dt.datetime(2018, 1, 1), dt.datetime(2027, 1, 1)]
+    cut = [dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)]
     replay = W.incremental_fact_load(spark, sf0001, root, cut)
     one_shot = W.incremental_fact_load(spark, sf0001, tempfile.mkdtemp(prefix="inc1-"), cut[-1:])
     early = W.incremental_fact_load(spark, sf0001, tempfile.mkdtemp(prefix="inc0-"), cut[:1])
