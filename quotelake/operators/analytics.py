@@ -110,15 +110,45 @@ def best_worst_quarter(star: DataFrame) -> DataFrame:
     )
 
 
+def _block_frames(n: int, key: str = "symbol", order: str = "full_date"):
+    """Frames for extremes over the last n rows without a sliding frame.
+
+    A sliding frame would look at n rows for every row.  Instead the rows of a
+    key are cut into blocks of n (``_blk``): the window's part in the current
+    block is a running extreme from the block start (``forward``), and its
+    part in the previous block is that block's extreme from the row n - 1
+    back to the block end (``backward``, a running extreme in reverse order,
+    read there with ``lag``).  Linear work, exact.
+    """
+    blk = Window.partitionBy(key, "_blk")
+    forward = blk.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    backward = blk.orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return forward, backward
+
+
+def _with_blocks(rows: DataFrame, n: int, key: str = "symbol", order: str = "full_date") -> DataFrame:
+    w = Window.partitionBy(key).orderBy(order)
+    return rows.withColumn("_blk", F.floor((F.row_number().over(w) - 1) / F.lit(n)))
+
+
 def rolling_high_low(star: DataFrame, n: int = 252) -> DataFrame:
     """Highest and lowest close over the last n rows, flagging days that reach them."""
-    frame = _by_symbol().rowsBetween(-(n - 1), 0)
-    out = current_only(star).select(
+    blocked = _with_blocks(current_only(star).select("symbol", "full_date", "close_price"), n)
+    forward, backward = _block_frames(n)
+    staged = blocked.select(
+        "symbol", "full_date", "close_price",
+        F.max("close_price").over(forward).alias("_hi_f"),
+        F.min("close_price").over(forward).alias("_lo_f"),
+        F.max("close_price").over(backward).alias("_hi_b"),
+        F.min("close_price").over(backward).alias("_lo_b"),
+    )
+    w = _by_symbol()
+    out = staged.select(
         "symbol",
         "full_date",
         "close_price",
-        F.max("close_price").over(frame).alias("high_52w"),
-        F.min("close_price").over(frame).alias("low_52w"),
+        F.greatest("_hi_f", F.lag("_hi_b", n - 1).over(w)).alias("high_52w"),
+        F.least("_lo_f", F.lag("_lo_b", n - 1).over(w)).alias("low_52w"),
     )
     return out.withColumn("hits_high", F.when(F.col("close_price") == F.col("high_52w"), "HIGH_52W")).withColumn(
         "hits_low", F.when(F.col("close_price") == F.col("low_52w"), "LOW_52W")

@@ -156,11 +156,12 @@ def late_arrivals(history: DataFrame) -> DataFrame:
 
     A row is late when a row with a greater trade_date has a smaller load_ts;
     first_later_load_ts is the smallest load_ts among the rows with a greater
-    trade_date: a running minimum over the rows after this one, per symbol.
-    The staged history has one row per symbol and day, so a window partition
-    is bounded by the calendar, not by the landing volume.
+    trade_date: a running minimum over the rows after this one, per symbol,
+    computed as a growing frame in descending date order (linear work).  The
+    staged history has one row per symbol and day, so a window partition is
+    bounded by the calendar, not by the landing volume.
     """
-    after = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy("symbol").orderBy(F.col("trade_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     return (
         history.select("symbol", "trade_date", "load_ts")
         .withColumn("first_later_load_ts", F.min("load_ts").over(after))

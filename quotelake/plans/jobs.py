@@ -289,14 +289,11 @@ def resolve_company_version(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_fact_daily_quote(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the fact; quarantined and unmatched history rows are written beside it."""
-    wh = warehouse(spark, base_dir)
-    out = scratch_path(spark, "fact_daily_quote")
-    history = _write(wh.history, f"{out}/stg_daily_prices")
-    dim = _write(wh.dim_company, f"{out}/dim_company")
-    IND.quarantined_rows(history).write.parquet(f"{out}/quarantine")
-    FT.unmatched_history(history, dim).write.parquet(f"{out}/unmatched")
-    return _write(FT.build_fact_daily_quote(history, dim), f"{out}/fact")
+    """The fact of the warehouse snapshot (written with its quarantined rows on first
+    use), plus a report of the series rows dropped for lack of a company version."""
+    snap, wh = W.materialize(spark, base_dir, f"{checkpoint_root(spark)}/warehouse")
+    W.stage(spark, f"{snap}/unmatched", lambda: FT.unmatched_history(wh.history, wh.dim_company))
+    return wh.fact
 
 
 def denormalized_quotes(spark: SparkSession, base_dir: str) -> DataFrame:

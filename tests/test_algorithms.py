@@ -157,3 +157,16 @@ def test_sector_momentum_matches_a_plain_window(spark):
     want = {(r["sector"], r["symbol"], r["full_date"]): (None if r["m"] is None else round(r["m"], 6), r["r"])
             for r in ranked.collect()}
     assert got == want
+
+
+def test_rolling_extremes_match_sliding_frames(spark):
+    from .helpers import star_rows
+
+    rnd = random.Random(8)
+    closes = [rnd.randint(1, 50) for _ in range(40)]
+    star = star_rows(spark, "R", closes)
+    for n in (1, 2, 3, 7, 40, 60):
+        got = [(r["high_52w"], r["low_52w"]) for r in A.rolling_high_low(star, n).orderBy("full_date").collect()]
+        want = [(Decimal(max(closes[max(0, i - n + 1):i + 1])), Decimal(min(closes[max(0, i - n + 1):i + 1])))
+                for i in range(len(closes))]
+        assert got == want, n
