@@ -170,3 +170,20 @@ def test_rolling_extremes_match_sliding_frames(spark):
         want = [(Decimal(max(closes[max(0, i - n + 1):i + 1])), Decimal(min(closes[max(0, i - n + 1):i + 1])))
                 for i in range(len(closes))]
         assert got == want, n
+
+
+def test_approx_symbol_medians_within_rank_bound(spark, sf001):
+    from quotelake.plans import jobs
+
+    approx = {r["symbol"]: (r["n"], r["approx_median_close"]) for r in jobs.approx_symbol_medians(spark, sf001).collect()}
+    closes = {}
+    for r in jobs.staged_history(spark, sf001).select("symbol", "close_price").collect():
+        if r["close_price"] is not None:
+            closes.setdefault(r["symbol"], []).append(r["close_price"])
+    assert set(approx) == set(closes)
+    for sym, values in closes.items():
+        values.sort()
+        n, value = approx[sym]
+        assert n == len(values)
+        positions = [i + 1 for i, v in enumerate(values) if v == value]
+        assert positions and min(abs(p - math.ceil(n / 2)) for p in positions) <= max(1, math.ceil(0.01 * n)), sym
