@@ -61,7 +61,15 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def signature(spark: SparkSession, path: str) -> str:
-    """Length and modification time of a file."""
+    """Size and modification time of a file, or of a folder's whole content.
+
+    For a folder this takes two calls whatever the number of files: the
+    content summary (total bytes, file and folder counts) and the folder's own
+    modification time, which changes when files are added or removed.
+    """
     fs, p = _fs(spark, path)
     st = fs.getFileStatus(p)
+    if st.isDirectory():
+        summary = fs.getContentSummary(p)
+        return f"{summary.getLength()}:{summary.getFileCount()}:{summary.getDirectoryCount()}:{st.getModificationTime()}"
     return f"{st.getLen()}:{st.getModificationTime()}"

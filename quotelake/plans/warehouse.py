@@ -84,12 +84,11 @@ def _write_fact(spark: SparkSession, path: str, build: Callable[[], DataFrame])
 
 
 def input_fingerprint(spark: SparkSession, base_dir: str, names: list[str], extra: str = "") -> str:
-    """A stable id of the input files (names, sizes, modification times) and parameters."""
+    """A stable id of the input tables (path, size, file count, modification time) and parameters."""
     digest = hashlib.sha1(extra.encode())
     for name in names:
-        df = tables.read_table(spark, base_dir, name)
-        for f in sorted(df.inputFiles()):
-            digest.update(f"{f}|{storage.signature(spark, f)}".encode())
+        path = tables.table_path(base_dir, name)
+        digest.update(f"{path}|{storage.signature(spark, path)}".encode())
     return digest.hexdigest()[:16]
 
 
