@@ -17,6 +17,7 @@ import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -83,9 +84,21 @@ def _write_fact(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     return stage(spark, path, with_year, ["year"]).select(*FACT_COLUMNS)
 
 
+def _code_digest() -> str:
+    """Digest of the library's own source, so a changed build never reuses an old snapshot."""
+    digest = hashlib.sha1()
+    for path in sorted(Path(__file__).resolve().parent.parent.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
+CODE_DIGEST = _code_digest()
+
+
 def input_fingerprint(spark: SparkSession, base_dir: str, names: list[str], extra: str = "") -> str:
-    """A stable id of the input tables (path, size, file count, modification time) and parameters."""
-    digest = hashlib.sha1(extra.encode())
+    """A stable id of the input tables (path, size, file count, modification time), the
+    parameters and the library code."""
+    digest = hashlib.sha1(f"{CODE_DIGEST}|{extra}".encode())
     for name in names:
         path = tables.table_path(base_dir, name)
         digest.update(f"{path}|{storage.signature(spark, path)}".encode())
