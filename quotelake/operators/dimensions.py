@@ -193,7 +193,9 @@ def build_company_dimension(profiles: DataFrame, members_staged: DataFrame, trac
     versions.
     """
     tracked = tracked or TRACKED
-    accepted = snapshot_rows(profiles, members_staged).filter(F.col("reject_reason").isNull())
+    # Partition once by symbol: the duplicate count (per snapshot and symbol), the
+    # change test and the version ends (per symbol) all reuse it.
+    accepted = snapshot_rows(profiles.repartition("symbol"), members_staged).filter(F.col("reject_reason").isNull())
     by_symbol = Window.partitionBy("symbol").orderBy("snapshot_date")
     changed = None
     for c in tracked:
