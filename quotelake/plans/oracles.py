@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one ``.sql`` file per query in ``quotelake/operators/sql``.
+"""Expected-result SQL for DuckDB, one ``.sql`` file per query in ``quotelake/operators/sql``.
 
 Each file states, in plain SQL over the landing tables (registered as views
 under their table names), what its query returns.  The test suite runs both
