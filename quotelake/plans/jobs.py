@@ -51,6 +51,7 @@ def _star(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def staged_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The staged price history folded from the landed lines (not written)."""
     return H.merge_price_history(tables.price_rows(spark, base_dir))
 
 
@@ -100,6 +101,7 @@ def merge_price_history_run(spark: SparkSession, base_dir: str) -> tuple[DataFra
 
 
 def price_watermarks(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2027, 1, 1)) -> DataFrame:
+    """Per symbol, the latest stored trade date and the next date to fetch; profile-only symbols need a full load."""
     profiles = tables.company_profiles(spark, base_dir)
     latest = profiles.agg(F.max("snapshot_date").alias("snapshot_date"))
     symbols = profiles.join(latest, "snapshot_date", "left_semi").select("symbol")
@@ -107,6 +109,7 @@ def price_watermarks(spark: SparkSession, base_dir: str, as_of: dt.date = dt.dat
 
 
 def ingest_company_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse raw profile JSON into staged overview rows; rejected payloads are written beside them."""
     raw = tables.profile_payloads(spark, base_dir)
     out = scratch_path(spark, "profile_payloads")
     payloads.profile_payload_rejects(raw).write.parquet(f"{out}/rejects")
@@ -114,10 +117,12 @@ def ingest_company_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_company_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type the latest profile snapshot as the staged overview and write it."""
     return _write(_overview(spark, base_dir), scratch_path(spark, "stg_company_overview"))
 
 
 def ingest_index_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extract members from the first table of each listing page; malformed rows are written as rejects."""
     pages = tables.member_pages(spark, base_dir)
     out = scratch_path(spark, "member_pages")
     payloads.member_page_rejects(pages).write.parquet(f"{out}/rejects")
@@ -125,6 +130,7 @@ def ingest_index_members(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_index_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the membership onto the declared staging schema and write it."""
     return _write(_members(spark, base_dir), scratch_path(spark, "stg_index_members"))
 
 
@@ -137,6 +143,7 @@ def _staging_sets(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def write_staging_csv_to(spark: SparkSession, base_dir: str, folder: str) -> dict[str, int]:
+    """Write the three staging sets as CSV folders below ``folder``; rows written per set."""
     return {name: staging_csv.write_set(df, f"{folder}/{name}", name) for name, df in _staging_sets(spark, base_dir).items()}
 
 
@@ -193,6 +200,7 @@ def load_staging_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scan_staging_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The staged price history, newest first."""
     return H.scan_staged_prices(staged_history(spark, base_dir))
 
 
@@ -219,22 +227,27 @@ def stream_fact_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_return(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily percent change of each staged close against the previous one."""
     return IND.daily_return(_series(spark, base_dir))
 
 
 def traded_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Close times volume of each staged day."""
     return IND.traded_value(_series(spark, base_dir))
 
 
 def intraday_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """High minus low of each staged day."""
     return IND.intraday_range(_series(spark, base_dir))
 
 
 def sma(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean of the last 20 staged closes, empty until 20 rows exist."""
     return IND.sma(_series(spark, base_dir))
 
 
 def rolling_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sample standard deviation of the last 20 rows' returns, empty until 20 rows exist."""
     return IND.rolling_volatility(_series(spark, base_dir))
 
 
@@ -254,6 +267,7 @@ def _company_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the calendar of every day between the first and last staged trade date."""
     return _write(D.build_dim_date(staged_history(spark, base_dir)), scratch_path(spark, "dim_date"))
 
 
@@ -270,6 +284,7 @@ def extend_dim_date(spark: SparkSession, base_dir: str, cutoff: dt.datetime = dt
 
 
 def conform_company(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest overview normalised into the attributes the company dimension stores."""
     return D.conform_company(_overview(spark, base_dir), _members(spark, base_dir))
 
 
@@ -283,6 +298,7 @@ def build_company_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resolve_company_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The company version valid on each staged price's trade date."""
     return D.resolve_company_version(
         staged_history(spark, base_dir).select("symbol", "trade_date"), _company_dimension(spark, base_dir)
     ).select("symbol", "trade_date", "company_key", "valid_from")
@@ -297,23 +313,28 @@ def build_fact_daily_quote(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def denormalized_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The star join every analysis reads: facts with company version and calendar attributes."""
     return _star(spark, base_dir).select(*FT.STAR_COLUMNS)
 
 
 def incremental_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay yearly insert-only fact loads; stored facts are never corrected, EMA is recomputed."""
     return W.incremental_fact_load(spark, base_dir, f"{checkpoint_root(spark)}/warehouse")
 
 
 def refresh_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build, validate and publish the warehouse; returns the published row counts."""
     return W.refresh_warehouse(spark, base_dir, f"{checkpoint_root(spark)}/warehouse")
 
 
 def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Star-schema rule violations of the stored warehouse, one row per rule."""
     wh = stored_warehouse(spark, base_dir)
     return Q.check_constraints(wh.dim_date, wh.dim_company, wh.fact)
 
 
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of staged prices, facts, company versions and calendar days."""
     wh = stored_warehouse(spark, base_dir)
     return Q.load_audit(wh.history, wh.fact, wh.dim_company, wh.dim_date)
 
@@ -322,78 +343,97 @@ def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cumulative_return(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Percent change of each close from the first close of its company version."""
     return A.cumulative_return(_star(spark, base_dir))
 
 
 def indicator_slice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily 20-day average of one symbol for a list of years, all versions."""
     return A.indicator_slice(_star(spark, base_dir))
 
 
 def monthly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year > month > symbol subtotals of mean close and volume in millions."""
     return A.monthly_rollup(_star(spark, base_dir))
 
 
 def yoy_variation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Annual mean close per symbol against the previous year present."""
     return A.yoy_variation(_star(spark, base_dir))
 
 
 def best_worst_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each symbol's quarters with the highest and lowest mean daily return."""
     return A.best_worst_quarter(_star(spark, base_dir))
 
 
 def rolling_high_low(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest and lowest close over the last 252 rows, flagging days that reach them."""
     return A.rolling_high_low(_star(spark, base_dir))
 
 
 def volatility_regimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarterly mean and maximum volatility per symbol, ranked from most volatile."""
     return A.volatility_regimes(_star(spark, base_dir))
 
 
 def volume_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sector > symbol > year subtotals of volume and traded value."""
     return A.volume_rollup(_star(spark, base_dir))
 
 
 def sector_year_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sector by year cube of mean close, return and volatility."""
     return A.sector_year_cube(_star(spark, base_dir))
 
 
 def return_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per year, symbols in return quartiles with percentile rank and cumulative distribution."""
     return A.return_quartiles(_star(spark, base_dir))
 
 
 def sector_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Companies ranked in their sector by first-to-last return, with traded-value shares."""
     return A.sector_ranking(_star(spark, base_dir))
 
 
 def max_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deepest fall from the running peak close per symbol, with every date reaching it."""
     return A.max_drawdown(_star(spark, base_dir))
 
 
 def pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Return correlation of every symbol pair sharing at least 100 trading days."""
     return C.pair_correlation(_star(spark, base_dir))
 
 
 def sector_pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Return correlation of same-sector symbol pairs sharing at least 100 trading days."""
     return C.sector_pair_correlation(_star(spark, base_dir))
 
 
 def sector_momentum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume-weighted mean return over each sector's last 60 company-day rows, ranked per date."""
     return A.sector_momentum(_star(spark, base_dir))
 
 
 def sector_momentum_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume-weighted mean return per sector over its last 60 trading days, ranked per date."""
     return A.sector_momentum_daily(_star(spark, base_dir))
 
 
 def gap_up_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days whose open exceeds the previous close by more than 2 percent."""
     return A.gap_up_days(_star(spark, base_dir))
 
 
 def symbol_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Executive summary per symbol and company identity."""
     return A.symbol_summary(_star(spark, base_dir))
 
 
 def approx_symbol_medians(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median staged close per symbol."""
     return A.approx_symbol_medians(staged_history(spark, base_dir))
 
 
@@ -401,26 +441,32 @@ def approx_symbol_medians(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bullish_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of three or more rising closes, one match per possible start."""
     return P.bullish_streaks(_star(spark, base_dir))
 
 
 def bearish_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of three or more falling closes, one match per possible start."""
     return P.bearish_streaks(_star(spark, base_dir))
 
 
 def v_recoveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three or more falling closes followed at once by three or more rising closes."""
     return P.v_recoveries(_star(spark, base_dir))
 
 
 def golden_cross(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days when the 20-day simple average rises above the exponential average."""
     return P.golden_cross(_star(spark, base_dir))
 
 
 def death_cross(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days when the 20-day simple average falls below the exponential average."""
     return P.death_cross(_star(spark, base_dir))
 
 
 def longest_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rising or falling run of three or more closes once."""
     return P.longest_streaks(_star(spark, base_dir))
 
 
@@ -432,74 +478,92 @@ def _prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def value_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and share of each value of price symbol and overview sector, exchange, industry."""
     return PR.value_frequencies(_prices(spark, base_dir), _overview(spark, base_dir))
 
 
 def rows_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed price rows per overview sector, as a share of the rows matching a profile."""
     return PR.rows_by_sector(_prices(spark, base_dir), _overview(spark, base_dir))
 
 
 def numeric_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minimum, maximum, mean, exact median, deviation, rows and NULLs of the numeric price fields."""
     return PR.numeric_profile(_prices(spark, base_dir))
 
 
 def approx_numeric_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The numeric profile with an approximate median."""
     return PR.approx_numeric_profile(_prices(spark, base_dir))
 
 
 def symbol_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Close range and mean, date span and row count per landed symbol."""
     return PR.symbol_profile(_prices(spark, base_dir))
 
 
 def equal_width_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closes in ten equal-width bins between the observed minimum and maximum."""
     return PR.equal_width_histogram(_prices(spark, base_dir))
 
 
 def log_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volumes binned by power of ten."""
     return PR.log_histogram(_prices(spark, base_dir))
 
 
 def return_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unrounded daily returns in one-percent bins with outlier bins."""
     return PR.return_histogram(staged_history(spark, base_dir))
 
 
 def candidate_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether symbol and trade date form a key of the landed price rows."""
     return PR.candidate_key_check(_prices(spark, base_dir))
 
 
 def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Symbol and trade-date pairs landed more than once."""
     return PR.duplicate_keys(_prices(spark, base_dir))
 
 
 def key_uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows against distinct symbols of the overview and the membership."""
     return PR.key_uniqueness(_overview(spark, base_dir), _members(spark, base_dir))
 
 
 def orphan_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed symbols without a profile in the staged overview."""
     return PR.orphan_symbols(_prices(spark, base_dir), _overview(spark, base_dir))
 
 
 def invalid_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed rows with a non-positive price or a negative volume."""
     return PR.invalid_values(_prices(spark, base_dir))
 
 
 def calendar_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged days against the weekdays of each symbol's date span."""
     return PR.calendar_coverage(staged_history(spark, base_dir))
 
 
 def time_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct years, quarters, months and days of the landed trade dates."""
     return PR.time_cardinality(_prices(spark, base_dir))
 
 
 def hierarchy_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Overview rows per sector > industry with subtotals."""
     return PR.hierarchy_counts(_overview(spark, base_dir))
 
 
 def ignored_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Re-sent lines that differ from the stored row they lost to."""
     return H.ignored_restatements(_prices(spark, base_dir))
 
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged days stored after a later trading day of the same symbol."""
     return H.late_arrivals(staged_history(spark, base_dir))
 
 
