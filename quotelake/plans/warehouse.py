@@ -75,11 +75,9 @@ def stage(spark: SparkSession, path: str, build: Callable[[], DataFrame], partit
 
 
 def _write_fact(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Facts are stored by year (partition pruning for year filters), sorted by company and date."""
+    """Facts are stored by year, so filters on the year prune whole folders."""
     def with_year():
-        return build().withColumn("year", (F.col("date_key") / 10000).cast("int")).sortWithinPartitions(
-            "company_key", "date_key"
-        )
+        return build().withColumn("year", (F.col("date_key") / 10000).cast("int"))
 
     return stage(spark, path, with_year, ["year"]).select(*FACT_COLUMNS)
 
