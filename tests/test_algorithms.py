@@ -187,3 +187,55 @@ def test_approx_symbol_medians_within_rank_bound(spark, sf001):
         assert n == len(values)
         positions = [i + 1 for i, v in enumerate(values) if v == value]
         assert positions and min(abs(p - math.ceil(n / 2)) for p in positions) <= max(1, math.ceil(0.01 * n)), sym
+
+
+def _runs_brute(closes, up):
+    """Greedy matcher: from every row that moved in the direction, extend while it keeps moving."""
+    out = {}
+    for i in range(1, len(closes)):
+        moved = closes[i] > closes[i - 1] if up else closes[i] < closes[i - 1]
+        if not moved:
+            continue
+        j = i
+        while j + 1 < len(closes) and ((closes[j + 1] > closes[j]) if up else (closes[j + 1] < closes[j])):
+            j += 1
+        if j - i + 1 >= 3:
+            out[i] = j
+    return out
+
+
+def test_patterns_equal_a_greedy_matcher(spark):
+    from .helpers import _dec
+
+    rnd = random.Random(21)
+    series = {f"P{k}": [rnd.choice([1, 2, 3]) + rnd.choice([0, 0, 1]) for _ in range(rnd.randint(1, 40))] for k in range(25)}
+    rows = []
+    for sym, closes in series.items():
+        for d, c in zip(days(len(closes)), closes):
+            rows.append((sym, "N", "S", "I", "Y", d, d.year, 1, d.month, _dec(c), _dec(c), 1, None, None, None, None,
+                         None, 1))
+    star = spark.createDataFrame(rows, (
+        "symbol string, company_name string, sector string, industry string, is_current string, full_date date, "
+        "year_num int, quarter_num int, month_num int, open_price decimal(12,4), close_price decimal(12,4), "
+        "volume bigint, traded_value decimal(20,2), daily_return_pct decimal(10,4), sma_20 decimal(12,4), "
+        "ema_20 decimal(12,4), volatility_20 decimal(10,4), company_key bigint"))
+    from quotelake.operators import patterns as P
+
+    index = {sym: {d: i for i, d in enumerate(days(len(c)))} for sym, c in series.items()}
+    got_up = {(r["symbol"], index[r["symbol"]][r["start_date"]], index[r["symbol"]][r["end_date"]])
+              for r in P.bullish_streaks(star).collect()}
+    got_down = {(r["symbol"], index[r["symbol"]][r["start_date"]], index[r["symbol"]][r["end_date"]])
+                for r in P.bearish_streaks(star).collect()}
+    got_v = {(r["symbol"], index[r["symbol"]][r["decline_start"]], index[r["symbol"]][r["rebound_end"]])
+             for r in P.v_recoveries(star).collect()}
+    want_up, want_down, want_v = set(), set(), set()
+    for sym, closes in series.items():
+        ups, downs = _runs_brute(closes, True), _runs_brute(closes, False)
+        want_up |= {(sym, i, j) for i, j in ups.items()}
+        want_down |= {(sym, i, j) for i, j in downs.items()}
+        for i, j in downs.items():
+            if j + 1 in ups and ups[j + 1] - (j + 1) + 1 >= 3:
+                want_v.add((sym, i, ups[j + 1]))
+    assert got_up == want_up
+    assert got_down == want_down
+    assert got_v == want_v
