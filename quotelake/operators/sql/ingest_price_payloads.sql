@@ -8,7 +8,7 @@ WITH lines AS (
 ),
 accepted AS (
     SELECT * FROM lines
-    WHERE NOT (ltrim(body) LIKE '{%' OR ltrim(body) LIKE '<%') AND len(ls) >= 2
+    WHERE NOT regexp_matches(body, '^\s*[{<]') AND len(ls) >= 2
 ),
 data AS (
     SELECT payload_id, fetched_at, file_name, unnest(ls[2:]) AS line, unnest(range(1, len(ls))) AS line_no

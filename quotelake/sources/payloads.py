@@ -65,7 +65,7 @@ def _price_lines(body: Column) -> Column:
 
 def price_payload_rejects(payloads: DataFrame) -> DataFrame:
     """Payloads that give no rows, with the reason."""
-    body = F.ltrim(F.col("body"))
+    body = F.regexp_replace(F.col("body"), r"^\s+", "")
     lines = _price_lines(F.col("body"))
     reason = (
         F.when(body.startswith("{"), "json_error_body")
