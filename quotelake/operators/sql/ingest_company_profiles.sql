@@ -11,5 +11,6 @@ SELECT payload_id,
        nullif(json_extract_string(body, '$.Description'), '') AS description,
        fetched_at
 FROM profile_payloads
-WHERE json_valid(body) AND json_type(body) = 'OBJECT'
-  AND json_type(body, '$.Symbol') = 'VARCHAR' AND json_extract_string(body, '$.Symbol') <> ''
+WHERE CASE WHEN json_valid(body) THEN coalesce(json_type(body) = 'OBJECT'
+      AND json_type(body, '$.Symbol') = 'VARCHAR' AND json_extract_string(body, '$.Symbol') <> '', false)
+      ELSE false END

@@ -35,8 +35,9 @@ UNION ALL
 SELECT 'rejected_price_payloads', count(*) FILTER (WHERE regexp_matches(body, '^\s*[{<]') OR n < 2) FROM price_lines
 UNION ALL
 SELECT 'rejected_profile_payloads', count(*) FILTER (
-    WHERE NOT coalesce(json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.Symbol') = 'VARCHAR'
-                        AND json_extract_string(body, '$.Symbol') <> '', false)) FROM profile_payloads
+    WHERE NOT CASE WHEN json_valid(body) THEN coalesce(json_type(body) = 'OBJECT'
+                        AND json_type(body, '$.Symbol') = 'VARCHAR' AND json_extract_string(body, '$.Symbol') <> '', false)
+                   ELSE false END) FROM profile_payloads
 UNION ALL
 SELECT 'rejected_member_rows', count(*) FILTER (WHERE len(regexp_extract_all(r, '(?i)<t[dh][ >]')) <> 8) FROM member_rows
 UNION ALL
