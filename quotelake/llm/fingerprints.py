@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 #: Shares of the documents that a term of the lexicon occurs in.
 LEAST_SHARE = 0.001
 MOST_SHARE = 0.2
-#: Each part of the lexicon holds one in so many of its terms.
-PARTS = (2, 2, 4, 4, 8, 8, 16, 16, 16, 32, 32, 32, 64, 64, 64, 64)
+#: Each part of the lexicon holds one in so many of its terms: large parts tell
+#: small edits apart, small ones still agree when half of a text was replaced.
+PARTS = (4, 16, 32, 64, 64, 64, 64, 128, 128, 128, 128, 128, 128, 128, 128, 128)
 #: Size of the lexicon's bit map, as a power of two.
 MAP_BITS = 18
 
