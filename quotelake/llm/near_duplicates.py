@@ -105,18 +105,6 @@ def _near_size(n: Column, m: Column, percent: int) -> Column:
     return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
 
-def _first_equal(side: str) -> Column:
-    """The first place where two documents' keys of one collection agree.
-
-    Two documents share the tables (i, j) of all agreeing keys; the first of both
-    sides is the one table in which the pair counts.
-    """
-    places = F.lit(None).cast("int")
-    for i in reversed(range(SIDE)):
-        places = F.when(F.col(side)[i] == F.col(f"{side}_1")[i], i).otherwise(places)
-    return places
-
-
 def _near_sketch(percent: int) -> Column:
     """Whether two sets can be alike enough by their ``SKETCH`` smallest hashes.
 
@@ -171,11 +159,15 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     # key's largest component are tried against all others.
     open_keys = joined.groupBy("key").agg(F.mode("component", True).alias("main"), F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("key", "main")
     sketches = sets.select(F.col("doc_id").alias("doc"), F.transform(F.slice("shingles", 1, SKETCH), lambda x: x.bitwiseAND(0x7FFFFFFF).cast("int")).alias("sketch"))
-    rest = joined.join(open_keys, "key").join(folded.select("doc", "left", "right"), "doc").join(sketches, "doc")
+    # Two documents share several tables (i, j).  The pair counts in the first one only:
+    # where none of their earlier keys of either collection agree.
+    earlier = folded.select("doc", "left", "right")
+    rest = joined.join(open_keys, "key").join(earlier, "doc").join(sketches, "doc")
+    rest = rest.withColumn("left", F.slice("left", F.lit(1), F.col("i"))).withColumn("right", F.slice("right", F.lit(1), F.col("j")))
     rest = stored(rest, "open-keys")
     one = rest.filter("component != main").select("key", *[F.col(c).alias(f"{c}_1") for c in ("doc", "n", "component", "left", "right", "sketch")])
     apart = (F.col("component") != F.col("component_1")) & ((F.col("component") == F.col("main")) | (F.col("doc_1") < F.col("doc")))
-    once = (F.col("i") == _first_equal("left")) & (F.col("j") == _first_equal("right"))
+    once = ~F.arrays_overlap("left", "left_1") & ~F.arrays_overlap("right", "right_1")
     near = one.join(rest, (one["key"] == rest["key"]) & apart & _near_size(F.col("n"), F.col("n_1"), percent) & once & _near_sketch(percent))
     pairs = near.select(F.least("doc", "doc_1").alias("a"), F.greatest("doc", "doc_1").alias("b")).distinct()
     links = _relinked(links, _confirmed(pairs, sets, percent))
