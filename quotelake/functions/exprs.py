@@ -33,9 +33,12 @@ def _c(col) -> Column:
 
 
 def round_to(col, places: int, dtype: str | None = None) -> Column:
-    """Round half away from zero; optionally cast to a declared decimal type."""
+    """Round half away from zero; optionally cast to a declared decimal type.
+
+    A value that the type can't hold becomes NULL, so one extreme price doesn't stop a load.
+    """
     out = F.round(_c(col), places)
-    return out.cast(dtype) if dtype else out
+    return out.try_cast(dtype) if dtype else out
 
 
 def exact_mean(col) -> Column:

@@ -170,12 +170,14 @@ def load_staging_csv_from(spark: SparkSession, csv_folder: str, table_folder: st
     parts = []
     for name, reader in staging_csv.READERS.items():
         present = storage.exists(spark, f"{csv_folder}/{name}")
-        versions = storage.list_names(spark, f"{table_folder}/{name}")
+        written = storage.list_names(spark, f"{table_folder}/{name}")
+        # A version whose write was interrupted isn't one.
+        versions = [v for v in written if storage.is_complete(spark, f"{table_folder}/{name}/{v}")]
         if present:
             df = reader(spark, f"{csv_folder}/{name}").withColumn("load_ts", F.lit(load_ts).cast("timestamp"))
             if name == "daily_prices":
                 df = df.withColumn("source_name", F.lit(source_name).cast("string"))
-            nxt = f"{table_folder}/{name}/v{len(versions) + 1:06d}"
+            nxt = f"{table_folder}/{name}/v{len(written) + 1:06d}"
             df.write.mode("errorifexists").parquet(nxt)
             current = nxt
         elif versions:

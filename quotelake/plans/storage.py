@@ -61,15 +61,14 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def signature(spark: SparkSession, path: str) -> str:
-    """Size and modification time of a file, or of a folder's whole content.
+    """Path, size and modification time of every file of a table, nested ones included.
 
-    For a folder this takes two calls whatever the number of files: the
-    content summary (total bytes, file and folder counts) and the folder's own
-    modification time, which changes when files are added or removed.
+    A file that replaces another of the same size in a partition's folder changes
+    it, also in stores that keep no modification time for folders.
     """
     fs, p = _fs(spark, path)
-    st = fs.getFileStatus(p)
-    if st.isDirectory():
-        summary = fs.getContentSummary(p)
-        return f"{summary.getLength()}:{summary.getFileCount()}:{summary.getDirectoryCount()}:{st.getModificationTime()}"
-    return f"{st.getLen()}:{st.getModificationTime()}"
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        st = files.next()
+        found.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join(sorted(found))

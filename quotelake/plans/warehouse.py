@@ -17,7 +17,7 @@ import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Callable
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -85,8 +85,14 @@ def _write_fact(spark: SparkSession, path: str, build: Callable[[], DataFrame])
 def _code_digest() -> str:
     """Digest of the library's own source, so a changed build never reuses an old snapshot."""
     digest = hashlib.sha1()
-    for path in sorted(Path(__file__).resolve().parent.parent.rglob("*.py")):
-        digest.update(path.read_bytes())
+    folders = [files("quotelake")]
+    while folders:
+        # Read through the import system, so that a library shipped as a zip has sources too.
+        for item in sorted(folders.pop().iterdir(), key=lambda x: x.name):
+            if item.is_dir():
+                folders.append(item)
+            elif item.name.endswith(".py"):
+                digest.update(item.read_bytes())
     return digest.hexdigest()
 
 

@@ -23,12 +23,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "quotelake") -> SparkSession:
-    """Create a session with the settings the library is tuned for."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "quotelake") -> SparkSession:
+    """Create a session with the settings the library is tuned for.
+
+    Without ``shuffle_partitions`` the cluster's own setting holds.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 

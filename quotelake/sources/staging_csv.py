@@ -14,7 +14,16 @@ from pyspark.sql import types as T
 
 from quotelake.schemas import MEMBER_TEXT_COLUMNS, PRICE_COLUMNS
 
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": "",
+    # Blanks at the ends of a text are part of it.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # Columns of each staging set as written to CSV (audit columns left out).
 CSV_COLUMNS = {
