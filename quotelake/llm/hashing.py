@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
-ALL_ONES = np.uint64(2**64 - 1)
 _WHITE_SPACE = [0x20, *range(0x09, 0x0E)]
 
 
