@@ -1,10 +1,11 @@
 """Toxicity by cumulative-link ordinal regression on sparse text features.
 
-Severity has ordered grades.  One weight vector over the words of a text is
-shared by all thresholds: P(grade <= k) = sigmoid(threshold_k - weights . words).
-Weights are never negative, so no amount of harmless text hides an insult, and an
-L1 penalty keeps only words that matter, so that a long harmless text does not
-add up to a toxic one.
+Severity has ordered grades.  One weight vector over the features of a text is
+shared by all thresholds: P(grade <= k) = sigmoid(threshold_k - weights . features).
+Features are whole words and the short strings inside them, which inflected and
+compound words share.  Weights are never negative, so no amount of harmless text
+hides an insult, and an L1 penalty keeps only features that matter, so that a long
+harmless text does not add up to a toxic one.
 """
 
 from __future__ import annotations
@@ -22,31 +23,42 @@ from quotelake.llm.storage import read_corpus
 
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE = 12_000
-BITS = 20
-#: A telling word is in so many graded texts, and in this share of them at least:
-#: copies of one text would else vouch for the words that it happens to hold.
+BITS = 22
+#: Bytes of the strings inside words that count as features.
+INNER = (3, 4, 5)
+#: A telling feature is in so many different graded texts at least.
 LEAST_DOCS = 4
-LEAST_SHARE = 0.1
-#: Standard deviations by which a word must be more frequent in graded texts.
+#: Standard deviations by which a feature must be more frequent in graded texts.
 LEAST_DEVIATIONS = 4
-PENALTY = 1e-4
+PENALTY = 2e-5
 STEPS = 1000
 
 
-def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct word features of each document, and where each document's begin."""
+def _features(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct features of each document, only ``wanted`` ones if given, and where each document's begin."""
     starts, ends, words = word_spans(data, offsets, ALPHANUMERIC)
-    which = (mix(PrefixHash(data, FOLDED)(starts, ends)) >> np.uint64(64 - BITS)).astype(np.int64)
+    hashed = PrefixHash(data, FOLDED)
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(words))
-    both = np.unique((doc << BITS) | which)
+    at, word = np.flatnonzero(ALPHANUMERIC[data]), np.repeat(np.arange(len(starts)), ends - starts)
+    found = []
+    for n in (0, *INNER):
+        if n:
+            inside = at + n <= ends[word]
+            at, word = at[inside], word[inside]
+        # A short word differs from the same string inside a longer one.
+        hashes = hashed(at, at + n) + np.uint64(n) if n else hashed(starts, ends)
+        which = (mix(hashes) >> np.uint64(64 - BITS)).astype(np.int64)
+        both = ((doc[word] if n else doc) << BITS) | which
+        found.append(both if wanted is None else both[wanted[which]])
+    both = np.unique(np.concatenate(found))
     return both & ((1 << BITS) - 1), np.searchsorted(both >> BITS, np.arange(len(offsets)))
 
 
 def _telling(features: np.ndarray, above: np.ndarray, grades: np.ndarray) -> np.ndarray:
     """Which features are far more frequent in graded texts than chance would have it."""
     rate = grades.mean() if len(grades) else 0.0
-    count, bad = np.bincount(features, minlength=1 << BITS), np.bincount(features, above, 1 << BITS)
-    return (bad >= max(LEAST_DOCS, LEAST_SHARE * grades.sum())) & (bad > count / 2) & (bad - count * rate > LEAST_DEVIATIONS * np.sqrt(count * rate * (1 - rate)))
+    count, bad = np.bincount(features, minlength=1 << BITS), np.bincount(features[above], minlength=1 << BITS)
+    return (bad >= LEAST_DOCS) & (bad > count / 2) & (bad - count * rate > LEAST_DEVIATIONS * np.sqrt(count * rate * (1 - rate)))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -103,11 +115,11 @@ def fit(features: np.ndarray, places: np.ndarray, grades: np.ndarray, steps: int
 
 
 def graded_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features and grades of at most ``most`` labelled documents, chosen by a hash of doc_id.
+    """Telling features and grades of at most ``most`` labelled documents, chosen by a hash of doc_id.
 
-    Labels say toxic or not.  A toxic text is severe (grade 2) if it has more
-    different words typical of toxic texts than the median of those that have any,
-    else mild (1).
+    Copies of a text count once, as toxic if one of them is.  Labels say toxic or
+    not.  A toxic text is severe (grade 2) if it has more different telling
+    features than the median of those that have any, else mild (1).
     """
     known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
@@ -116,17 +128,22 @@ def graded_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> tup
         for batch in batches:
             for first, end, data, offsets in flat_texts(batch.column(1)):
                 features, places = _features(data, offsets)
-                yield pa.record_batch([batch.column(0)[first:end], pa.ListArray.from_arrays(places.astype(np.int32), features.astype(np.int32))], ["toxic", "words"])
-
-    rows = docs.join(known, "doc_id").select(F.col("toxic").cast("int"), F.col("text").cast("string")).mapInArrow(read, "toxic int, words array<int>").toArrow().combine_chunks()
-    toxic = np.array(rows["toxic"].to_pylist(), np.int64)
-    words = rows["words"].combine_chunks() if rows.num_rows else pa.array([], pa.list_(pa.int32()))
-    words = pa.concat_arrays(words.chunks) if isinstance(words, pa.ChunkedArray) else words
-    features, places = words.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())]).astype(np.int64)
-    doc = np.repeat(np.arange(len(toxic)), np.diff(places))
-    held = np.bincount(doc, _telling(features, toxic[doc] > 0, toxic > 0)[features], len(toxic))
+                # Copies have the same features and so the same sum of hashes.
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(features.astype(np.uint64) + np.uint64(1)))])[places]
+                yield pa.record_batch([batch.column(0)[first:end], np.diff(sums).view(np.int64), pa.ListArray.from_arrays(places.astype(np.int32), features.astype(np.int32))], ["toxic", "content", "features"])
+
+    rows = docs.join(known, "doc_id").select(F.col("toxic").cast("int"), F.col("text").cast("string")).mapInArrow(read, "toxic int, content long, features array<int>").toArrow()
+    _, first, copy = np.unique(rows["content"].to_numpy(), return_index=True, return_inverse=True)
+    toxic = np.zeros(len(first), np.int64)
+    np.maximum.at(toxic, copy, rows["toxic"].to_numpy())
+    lists = rows["features"].take(pa.array(first)).combine_chunks()
+    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
+    features, doc = lists.flatten().to_numpy(), np.repeat(np.arange(len(toxic), dtype=np.int32), lists.value_lengths().to_numpy())
+    telling = _telling(features, (toxic > 0)[doc], toxic > 0)[features]
+    features, doc = features[telling].astype(np.int64), doc[telling]
+    held = np.bincount(doc, minlength=len(toxic))
     severe = held > np.median(held[(toxic > 0) & (held > 0)]) if held.any() else toxic < 0
-    return features, places, np.where(toxic > 0, 1 + severe, 0)
+    return features, np.searchsorted(doc, np.arange(len(toxic) + 1)), np.where(toxic > 0, 1 + severe, 0)
 
 
 def score_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
@@ -139,11 +156,12 @@ def score_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
+        weighted = model.weights > 0
         for batch in batches:
             for first, end, data, offsets in flat_texts(batch.column(1)):
-                features, places = _features(data, offsets)
+                features, places = _features(data, offsets, weighted)
                 sums = np.diff(np.concatenate([[0], np.cumsum(model.weights[features], dtype=float)])[places])
-                some = np.diff(places) > 0
+                some = np.diff(word_spans(data, offsets, ALPHANUMERIC)[2]) > 0
                 toxic = some & (sums > model.thresholds[0]) if len(model.thresholds) else np.zeros(len(sums), bool)
                 yield pa.record_batch([batch.column(0)[first:end], np.where(some, model.severity(sums), 0.0), pa.array(toxic)], ["doc_id", "severity", "toxic"])
 

@@ -148,6 +148,22 @@ def test_toxicity_on_held_out_rows(spark, empty):
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == 1202
 
 
+def test_toxicity_of_rare_and_inflected_insults(spark):
+    # Made-up insults: one in most toxic texts, one in few and always with another ending.
+    rng = np.random.default_rng(6)
+    endings = ["en", "er", "ung", "lich", "heit", "es", "em", "isch"]
+    insult = lambda i: f"schurk{endings[i // 50 % 8]}{i}" if i % 50 == 0 else "nasty" if i % 4 == 0 else "fine"
+    rows = [(i, " ".join([*rng.choice(WORDS, 30), insult(i)])) for i in range(2000)]
+    # Copies of one toxic text don't make its harmless words telling.
+    rows += [(3000 + i, "harmless chatter nasty") for i in range(40)] + [(4000, "harmless chatter")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 50 == 0 or i % 4 == 0)) for i in range(1000)] + [(3000 + i, 1) for i in range(40)], "doc_id long, toxic int")
+    found = {r.doc_id: r.toxic for r in toxicity.score_toxicity(docs, toxicity.fit(*toxicity.graded_sample(docs, labels))).collect()}
+    assert all(found[i] for i in range(1000, 2000, 50))
+    assert np.mean([found[i] == (i % 50 == 0 or i % 4 == 0) for i in range(1000, 2000)]) > 0.99
+    assert not found[4000]
+
+
 def test_mix_meets_targets(docs, empty):
     # Without the two very long texts, which hold most of their sources' words.
     docs = docs.filter("text is null or length(text) < 5000")
