@@ -2,9 +2,10 @@
 
 The lexicon holds the terms whose inverse document frequency lies in a band:
 neither so common that all texts share them nor so rare that one typing error
-counts.  A fingerprint is a list of hashes, each over the sorted distinct terms
-of a text that lie in a random part of the lexicon.  Small edits leave most
-parts untouched, so the share of equal hashes tells how alike two texts are.
+counts.  A fingerprint is a list of hashes over the sorted distinct terms of a
+text: first all that lie in the lexicon, then those in each of several random
+parts of it.  Small edits leave most parts untouched, so the share of equal hashes
+tells how alike two texts are.
 """
 
 from __future__ import annotations
@@ -40,10 +41,11 @@ def lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHAR
 
 
 def fingerprint(text: Column, terms: list[int]) -> Column:
-    """The fingerprint of a text: a hash for each part of the lexicon, ``-`` where the text has no term.
+    """The fingerprint of a text: a hash for the lexicon and for each part, ``-`` where the text has no term.
 
     Equal texts have equal fingerprints.  A text without any term of the lexicon is
-    hashed over all its words.  NULL and empty texts have no terms at all.
+    hashed over all its words.  Where no part has a term, the first hash is over all
+    words.  Only texts without words, NULL included, have ``-`` everywhere.
     """
     known = F.lit(terms)
 
@@ -54,12 +56,20 @@ def fingerprint(text: Column, terms: list[int]) -> Column:
     def hashes(distinct: Column) -> Column:
         # An inner transform names each step, so that it is computed once.
         held = F.transform(F.array(distinct), lambda all_: F.struct(F.filter(all_, in_lexicon).alias("band"), all_.alias("all")))
-        chosen = F.transform(held, lambda h: F.array_sort(F.when(F.size(h["band"]) > 0, h["band"]).otherwise(h["all"])))
-        return F.transform(chosen, lambda sorted_: F.array_join(F.array(*[_part(sorted_, i, n) for i, n in enumerate(PARTS)]), ":"))[0]
+        chosen = F.transform(held, lambda h: F.struct(F.array_sort(F.when(F.size(h["band"]) > 0, h["band"]).otherwise(h["all"])).alias("terms"), h["all"].alias("all")))
+        split = F.transform(chosen, lambda c: F.struct(c["terms"].alias("terms"), c["all"].alias("all"), F.array(*[_part(c["terms"], i, n) for i, n in enumerate(PARTS)]).alias("parts")))
+        return F.transform(split, lambda s: F.concat_ws(":", _whole(s), s["parts"]))[0]
 
     return hashes(_terms(text))
 
 
+def _whole(split: Column) -> Column:
+    """Hash of all terms of the lexicon, or of all words where no part has a term."""
+    empty = F.forall(split["parts"], lambda p: p == "-")
+    terms = F.when(empty, F.array_sort(split["all"])).otherwise(split["terms"])
+    return F.when(F.size(split["all"]) > 0, F.hex(F.xxhash64(terms))).otherwise("-")
+
+
 def _part(terms: Column, number: int, parts: int) -> Column:
     """Hash of the terms in one random part of the lexicon."""
     mine = F.filter(terms, lambda t: F.pmod(F.xxhash64(t, F.lit(number)), F.lit(parts)) == 0)

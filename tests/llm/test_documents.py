@@ -197,6 +197,18 @@ def test_fingerprints(spark, docs):
     assert same == 1 and near > far
 
 
+def test_fingerprints_of_short_texts_differ(spark):
+    from pyspark.sql import functions as F
+
+    # Each word is in two texts and so in the lexicon, but most are in none of its parts.
+    rows = [(w,) for w in WORDS * 2] + [(None,), (" ",)]
+    docs = spark.createDataFrame(rows, "text string")
+    found = docs.distinct().select("text", fingerprints.fingerprint(F.col("text"), fingerprints.lexicon(docs)).alias("p")).collect()
+    prints = {r.text: r.p for r in found}
+    assert prints[None] == prints[" "] and set(prints[None]) == {"-", ":"}
+    assert len(set(prints.values())) == len(WORDS) + 1
+
+
 def test_url_filters(spark):
     entries = [("Bad.example", "x", "add", "2024-01-10"), ("bad.example", "x", "remove", "2024-02-01"), ("bad.example", "x", "add", "2024-03-01"), (None, "x", "add", "2024-01-01"), ("bad.example", "x", "add", "2024-01-20")]
     captures = [("http://u@www.BAD.example:80/p", "2024-01-09"), ("http://www.bad.example/", "2024-01-10"), ("http://bad.example", "2024-02-01"), ("http://bad.example", "2024-03-05"), ("http://notbad.example", "2024-01-15"), (None, "2024-01-15"), ("http://bad.example", None)]
