@@ -11,6 +11,9 @@ Only suffixes that can repeat are sorted.  Each string of ``length`` bytes has a
 marker, the smallest hash of the shorter strings in it, and equal strings have
 equal markers.  Neighbouring strings with one marker travel as one piece, and
 only if the marker occurs twice, to the task that sorts all pieces of the marker.
+Where a marker is too common for one task, each string goes by its own hash
+instead, once for each chunk of texts, and equal strings are told in a single pass
+over sorted rows.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ LENGTH = 100
 MARKER = 32
 #: Bits of the map of repeated markers, as a power of two: 16 MB whatever the corpus.
 MAP_BITS = 27
+#: Places from which on a marker is too common to compare its pieces in one task.
+COMMON = 10_000
 _CHUNK = 1 << 24
 
 
@@ -101,7 +106,21 @@ def _repeats(markers: np.ndarray, docs: np.ndarray, starts: np.ndarray, texts: p
     return docs[piece[begin]], base + within[begin], base + within[end] + length
 
 
-def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def _seen(keys: np.ndarray, checks: np.ndarray, leader: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Which strings, sorted by key and place, equal their key's first one, and the last key's first one.
+
+    ``leader`` is what the call on the rows before returned, so that no key has to
+    fit into memory; empty arrays at first.
+    """
+    one, two = np.concatenate([leader[0], keys]), np.concatenate([leader[1], checks])
+    head = np.ones(len(one), bool)
+    head[1:] = one[1:] != one[:-1]
+    first = np.maximum.accumulate(np.where(head, np.arange(len(one)), 0))
+    again = ~head & (two == two[first])
+    return again[len(leader[0]) :], (one[-1:], two[first[-1:]])
+
+
+def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, common: int = COMMON) -> DataFrame:
     """Each text (doc_id, text) without bytes in strings of ``length`` bytes seen before.
 
     doc_id, n_bytes, n_removed, spans (start and end of each removed run) and kept
@@ -110,7 +129,8 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     NULL is an empty text; texts shorter than ``length`` stay whole.  Rows must have
     different doc_ids to count as different documents; a row without one stays
-    whole.  Other columns are ignored.  No rows give no rows.
+    whole.  Other columns are ignored.  No rows give no rows.  ``common`` changes how
+    the work is dealt to tasks, not the result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     known = texts.filter("doc_id is not null")
@@ -122,26 +142,48 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     repeated = known.mapInArrow(mark, "marker long").groupBy("marker").count().filter("count > 1")
     bit = F.shiftrightunsigned("marker", 64 - MAP_BITS) + 1
-    parts = repeated.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    parts = repeated.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"), F.collect_list(F.when(F.col("count") > common, F.col("marker"))).alias("common"))
+    often: list[int] = []
     bits = np.zeros(1 << (MAP_BITS - 3), np.uint8)
     for part in parts.toLocalIterator():
         at = (part["part"] - 1) * len(part["bits"])
         bits[at : at + len(part["bits"])] = np.frombuffer(part["bits"], np.uint8)
-    shared = texts.sparkSession.sparkContext.broadcast(bits)
+        often += part["common"]
+    shared = texts.sparkSession.sparkContext.broadcast((bits, np.array(often, np.int64).view(np.uint64)))
+
+    names = ["marker", "doc_id", "start", "piece", "check", "end"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, often = shared.value
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, _, data, offsets in flat_texts(batch.column(1)):
                 markers, doc, starts, counts = _pieces(data, offsets, length)
                 place = markers >> np.uint64(64 - MAP_BITS)
-                seen = np.flatnonzero((shared.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1)
+                seen = np.flatnonzero((bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1)
+                split = np.isin(markers[seen], often)
+                if split.any():
+                    many, seen = seen[split], seen[~split]
+                    n = counts[many]
+                    at = np.repeat(starts[many] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                    key, check = (PrefixHash(data, values)(at, at + length).view(np.int64) for values in (EXACT, mix(EXACT)))
+                    of = np.repeat(doc[many], n)
+                    owner, start = ids[first + of], at - offsets[of]
+                    order = np.lexsort((start, owner, key))
+                    again, _ = _seen(key[order], check[order], (key[:0], check[:0]))
+                    one, copies = order[~again], np.sort(order[again])
+                    yield pa.record_batch([key[one], owner[one], start[one], pa.nulls(len(one), pa.binary()), check[one], pa.nulls(len(one), pa.int64())], names)
+                    # Copies within the chunk are settled: runs of them go along as spans, dealt by document.
+                    new = np.diff(at[copies], prepend=-2) != 1
+                    begin, last = copies[new], copies[np.roll(new, -1)]
+                    yield pa.record_batch([owner[begin], owner[begin], start[begin], pa.nulls(len(begin), pa.binary()), pa.nulls(len(begin), pa.int64()), start[last] + length], names)
                 ends = starts + counts + length - 1
                 rows = pa.array([data[a:b].tobytes() for a, b in zip(starts[seen].tolist(), ends[seen].tolist(), strict=True)], pa.binary())
-                yield pa.record_batch([markers[seen].view(np.int64), ids[first + doc[seen]], starts[seen] - offsets[doc[seen]], rows], ["marker", "doc_id", "start", "piece"])
+                yield pa.record_batch([markers[seen].view(np.int64), ids[first + doc[seen]], starts[seen] - offsets[doc[seen]], rows, pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int64())], names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        leader = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
         def found(table: pa.Table) -> pa.RecordBatch:
             marker, doc, start = (table.column(i).to_numpy() for i in range(3))
@@ -149,6 +191,17 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             return pa.record_batch(list(_repeats(marker, doc, start, pieces, length)), ["doc_id", "start", "end"])
 
         for batch in batches:
+            settled = batch.filter(batch.column(5).is_valid())
+            if settled.num_rows:
+                yield pa.record_batch([settled.column(i) for i in (1, 2, 5)], ["doc_id", "start", "end"])
+            strings = batch.filter(batch.column(4).is_valid())
+            if strings.num_rows:
+                again, leader = _seen(strings.column(0).to_numpy(), strings.column(4).to_numpy(), leader)
+                start = strings.column(2).to_numpy()[again]
+                yield pa.record_batch([strings.column(1).to_numpy()[again], start, start + length], ["doc_id", "start", "end"])
+            batch = batch.filter(batch.column(3).is_valid())
+            if not batch.num_rows:
+                continue
             held.append(batch)
             if sum(b.nbytes for b in held) > _CHUNK:
                 # Pieces come sorted by marker: what precedes the last marker is complete.
@@ -161,8 +214,8 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if sum(b.num_rows for b in held):
             yield found(pa.Table.from_batches(held))
 
-    pieces = known.mapInArrow(cut, "marker long, doc_id long, start long, piece binary")
-    spans = pieces.repartition("marker").sortWithinPartitions("marker").mapInArrow(compare, "doc_id long, start long, end long")
+    pieces = known.mapInArrow(cut, "marker long, doc_id long, start long, piece binary, check long, end long")
+    spans = pieces.repartition("marker").sortWithinPartitions("marker", "doc_id", "start").mapInArrow(compare, "doc_id long, start long, end long")
     spans = stored(spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found")), "repeated-strings")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,9 +57,10 @@ def test_lines(docs, texts, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
-def test_repeated_strings(docs, texts, empty):
+@pytest.mark.parametrize("common", [repeated_strings.COMMON, 2])
+def test_repeated_strings(docs, texts, empty, common):
     seen: set[bytes] = set()
-    found = {r.doc_id: r for r in repeated_strings.drop_repeated_strings(docs).collect()}
+    found = {r.doc_id: r for r in repeated_strings.drop_repeated_strings(docs, common=common).collect()}
     for i, t in enumerate(texts):
         data = (t or "").encode()
         gone = np.zeros(len(data), bool)
@@ -71,6 +72,15 @@ def test_repeated_strings(docs, texts, empty):
     assert repeated_strings.drop_repeated_strings(empty).count() == 0
 
 
+def test_strings_of_one_key_are_compared_over_many_batches():
+    leader, found = (np.zeros(0, np.int64), np.zeros(0, np.int64)), []
+    for keys, checks in [([1, 1, 2], [5, 5, 6]), ([2, 2], [6, 7]), ([2, 3], [6, 6])]:
+        again, leader = repeated_strings._seen(np.array(keys), np.array(checks), leader)
+        assert len(leader[0]) == 1
+        found += again.tolist()
+    assert found == [False, True, False, True, False, True, False]
+
+
 def test_near_duplicates(docs, texts, empty):
     sets = {}
     for i, t in enumerate(texts):
