@@ -146,6 +146,17 @@ def graded_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> tup
     return features, np.searchsorted(doc, np.arange(len(toxic) + 1)), np.where(toxic > 0, 1 + severe, 0)
 
 
+def _judged(model: OrdinalModel, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """first row, end row, severity and verdict of chunks of a text column."""
+    weighted = model.weights > 0
+    for first, end, data, offsets in flat_texts(texts):
+        features, places = _features(data, offsets, weighted)
+        sums = np.diff(np.concatenate([[0], np.cumsum(model.weights[features], dtype=float)])[places])
+        some = np.diff(word_spans(data, offsets, ALPHANUMERIC)[2]) > 0
+        toxic = some & (sums > model.thresholds[0]) if len(model.thresholds) else np.zeros(len(sums), bool)
+        yield first, end, np.where(some, model.severity(sums), 0.0), toxic
+
+
 def score_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """doc_id, severity (expected grade) and toxic (more likely than not above grade 0).
 
@@ -155,23 +166,27 @@ def score_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        weighted = model.weights > 0
         for batch in batches:
-            for first, end, data, offsets in flat_texts(batch.column(1)):
-                features, places = _features(data, offsets, weighted)
-                sums = np.diff(np.concatenate([[0], np.cumsum(model.weights[features], dtype=float)])[places])
-                some = np.diff(word_spans(data, offsets, ALPHANUMERIC)[2]) > 0
-                toxic = some & (sums > model.thresholds[0]) if len(model.thresholds) else np.zeros(len(sums), bool)
-                yield pa.record_batch([batch.column(0)[first:end], np.where(some, model.severity(sums), 0.0), pa.array(toxic)], ["doc_id", "severity", "toxic"])
+            for first, end, severity, toxic in _judged(shared.value, batch.column(1)):
+                yield pa.record_batch([batch.column(0)[first:end], severity, pa.array(toxic)], ["doc_id", "severity", "toxic"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "doc_id long, severity double, toxic boolean")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the toxic ones, all columns kept; the model is fitted on ``labels``."""
-    toxic = score_toxicity(docs, fit(*graded_sample(docs, labels))).filter("toxic").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the toxic ones, all columns kept; the model is fitted on ``labels``.
+
+    Each row is judged by its own text, whatever its doc_id, NULL included.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(fit(*graded_sample(docs, labels)))
+    at = docs.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, _, toxic in _judged(shared.value, batch.column(at)):
+                yield batch.slice(first, end - first).filter(pa.array(~toxic))
+
+    return docs.mapInArrow(clean, docs.schema)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -155,6 +155,8 @@ def test_toxicity_on_held_out_rows(spark, empty):
     assert found[610].severity > found[615].severity > found[611].severity
     assert not found[5000].toxic and found[5001].severity == 0
     assert toxicity.drop_toxic(empty, labels).count() == 0
+    nameless = docs.union(spark.createDataFrame([(None, "w1 nasty vile"), (None, "w1 w2")], docs.schema))
+    assert [r.text for r in toxicity.drop_toxic(nameless, labels).filter("doc_id is null").collect()] == ["w1 w2"]
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == 1202
 
 
