@@ -19,8 +19,10 @@ MOST_SHARE = 0.2
 #: Each part of the lexicon holds one in so many of its terms: large parts tell
 #: small edits apart, small ones still agree when half of a text was replaced.
 PARTS = (4, 16, 32, 64, 64, 64, 64, 128, 128, 128, 128, 128, 128, 128, 128, 128)
-#: Size of the lexicon's bit map, as a power of two.
-MAP_BITS = 18
+#: Size of the lexicon's bit map, as a power of two.  A lexicon has at most
+#: 1 / LEAST_SHARE times as many terms as a text has different words on average: for
+#: 300 of them, fewer than one in fifty other words passes as a term.
+MAP_BITS = 22
 
 
 def _terms(text: Column) -> Column:
@@ -29,13 +31,18 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
+def _places(term: Column) -> list[Column]:
+    """The two bits of the map that a term of the lexicon sets."""
+    return [F.shiftrightunsigned(term, 64 - i * MAP_BITS).bitwiseAND((1 << MAP_BITS) - 1).cast("int") for i in (1, 2)]
+
+
 def lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHARE) -> list[int]:
     """The terms of ``docs`` (text) within the band, as a bit map of a fixed size."""
     rows = docs.count()
     counts = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
     band = counts.filter((F.col("count") >= max(2, least * rows)) & (F.col("count") <= max(2, most * rows)))
-    place = F.shiftrightunsigned("term", 64 - MAP_BITS)
-    bits = band.select((place / 64).cast("int").alias("at"), F.expr(f"shiftleft(1L, int(shiftrightunsigned(term, {64 - MAP_BITS}) % 64))").alias("bit"))
+    places = band.select(F.explode(F.array(*_places(F.col("term")))).alias("place"))
+    bits = places.select(F.shiftright("place", 6).alias("at"), F.expr("shiftleft(1L, place & 63)").alias("bit"))
     found = {r["at"]: r["bits"] for r in bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).collect()}
     return [found.get(i, 0) for i in range(1 << (MAP_BITS - 6))]
 
@@ -47,11 +54,12 @@ def fingerprint(text: Column, terms: list[int]) -> Column:
     hashed over all its words.  Where no part has a term, the first hash is over all
     words.  Only texts without words, NULL included, have ``-`` everywhere.
     """
-    known = F.lit(terms)
+    # One string, as a list would become an expression for each number.
+    known = F.split(F.lit(",".join(map(str, terms))), ",").cast("array<long>")
 
     def in_lexicon(term: Column) -> Column:
-        place = F.shiftrightunsigned(term, 64 - MAP_BITS).cast("int")
-        return F.getbit(F.get(known, F.shiftright(place, 6)), place.bitwiseAND(63)) == 1
+        one, two = (F.getbit(F.get(known, F.shiftright(place, 6)), place.bitwiseAND(63)) == 1 for place in _places(term))
+        return one & two
 
     def hashes(distinct: Column) -> Column:
         # An inner transform names each step, so that it is computed once.

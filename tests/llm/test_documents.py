@@ -221,6 +221,17 @@ def test_fingerprints_of_short_texts_differ(spark):
     assert len(set(prints.values())) == len(WORDS) + 1
 
 
+def test_rare_words_do_not_change_fingerprints(spark):
+    from pyspark.sql import functions as F
+
+    text = " ".join(f"t{i}" for i in range(30_000))
+    terms = fingerprints.lexicon(spark.createDataFrame([(text,), (text,)], "text string"))
+    known = " ".join(f"t{i}" for i in range(40))
+    rows = spark.createDataFrame([(known,), *((f"{known} typo{i}",) for i in range(1000))], "text string")
+    prints = [r[0] for r in rows.select(fingerprints.fingerprint(F.col("text"), terms)).collect()]
+    assert sum(p != prints[0] for p in prints) < 5
+
+
 def test_url_filters(spark):
     entries = [("Bad.example", "x", "add", "2024-01-10"), ("bad.example", "x", "remove", "2024-02-01"), ("bad.example", "x", "add", "2024-03-01"), (None, "x", "add", "2024-01-01"), ("bad.example", "x", "add", "2024-01-20")]
     captures = [("http://u@www.BAD.example:80/p", "2024-01-09"), ("http://www.bad.example/", "2024-01-10"), ("http://bad.example", "2024-02-01"), ("http://bad.example", "2024-03-05"), ("http://notbad.example", "2024-01-15"), (None, "2024-01-15"), ("http://bad.example", None)]
