@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from urllib.parse import unquote, urlparse
@@ -38,11 +39,12 @@ from quotelake.session import scratch_path
 NULL_ID = np.iinfo(np.int64).min
 END_ID = 2
 
-# A word of Latin letters is one piece for the tokenizer, and so is the ASCII
-# punctuation behind it (an apostrophe can start a contraction and stays out).
-_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+# A word of Latin letters is one piece for the tokenizer, and so are a line feed before
+# it and the ASCII punctuation behind it (an apostrophe can start a contraction and stays out).
+_WORD = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 _SPACES = re.compile(r"\s\s")
-_CACHED_WORDS = 300_000
+#: Words in each of the two halves of an encoder's memory, some 250 bytes a word.
+_CACHED_WORDS = 400_000
 
 
 def _byte_characters() -> dict[int, str]:
@@ -59,36 +61,48 @@ class Encoder(dict):
     The tokenizer splits a text before a white-space character that follows
     another character, and encodes the parts on their own, so equal words have
     equal ids wherever they stand.  Keys are words without the space before them.
+    When the newer half of the memory is full it becomes the older one; words that
+    are met again move on to the new half, so that only rare ones are forgotten.
+    With ``special_as_text`` the strings of special tokens are ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, special_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = special_as_text
+        self.split = self.tokenizer.model.tokenize
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.spelling = _byte_characters()
-        self.tails: dict[str, bytes] = {"": b""}
+        self.pieces: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     def plain(self, text: str) -> bytes:
         """The ids of ``text``, straight from the tokenizer."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def _piece(self, text: str) -> bytes:
+        """The ids of a line feed or of punctuation, of which there are few."""
+        if text not in self.pieces:
+            if len(self.pieces) > 10_000:
+                self.pieces = {"": b""}
+            self.pieces[text] = self.plain(text)
+        return self.pieces[text]
+
     def __missing__(self, word: str) -> bytes:
-        text = word if word[:1] == "\n" else " " + word
-        if m := _WORD.fullmatch(word):
-            letters, tail = m.groups()
-            spelt = f" {letters}".encode().decode("latin-1").translate(self.spelling)
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(spelt)], self.dtype).tobytes()
-            if tail not in self.tails:
-                self.tails[tail] = self.plain(tail)
-            ids += self.tails[tail]
-        else:
-            ids = self.plain(text)
+        ids = self.older.get(word)
+        if ids is None:
+            if m := _WORD.fullmatch(word):
+                line, letters, tail = m.groups()
+                spelt = (letters if line else f" {letters}").encode().decode("latin-1").translate(self.spelling)
+                ids = self._piece(line) + array(self.code, [t.id for t in self.split(spelt)]).tobytes() + self._piece(tail)
+            else:
+                ids = self.plain(word if word[:1] == "\n" else " " + word)
         if len(word) <= 40:
             if len(self) >= _CACHED_WORDS:
+                self.older = dict(self)
                 self.clear()
-            if len(self.tails) > 10_000:
-                self.tails = {"": b""}
             self[word] = ids
         return ids
 
@@ -100,8 +114,9 @@ class Encoder(dict):
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> Encoder:
-    return Encoder(tokenizer_json)
+def shared_encoder(tokenizer_json: str, special_as_text: bool = False) -> Encoder:
+    """An encoder that the tasks of one Python worker share, with its memory of words."""
+    return Encoder(tokenizer_json, special_as_text)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID) -> None:
@@ -115,7 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         tokenizer_json = f.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder = shared_encoder(tokenizer_json)
         end = np.array([end_id], encoder.dtype).tobytes()
         if end[-1]:
             raise ValueError("the end id's highest byte must be zero")
