@@ -23,7 +23,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from urllib.parse import unquote, urlparse
 
@@ -43,11 +43,11 @@ END_ID = 2
 # it and the ASCII punctuation behind it (an apostrophe can start a contraction and stays out).
 _WORD = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 _SPACES = re.compile(r"\s\s")
-#: Words in each of the two halves of an encoder's memory, some 250 bytes a word.
+#: Words in each of the two halves of a memory, some 250 bytes a word with its ids.
 _CACHED_WORDS = 400_000
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The character by which byte-level vocabularies spell each byte: printable
     Latin-1 characters stand for themselves, the rest for 256, 257, ..."""
     kept = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -55,14 +55,35 @@ def _byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in kept} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
-class Encoder(dict):
+class WordMemory(dict):
+    """What ``make`` returns for each word, remembered for the words met most.
+
+    When the newer half of the memory is full it becomes the older one; words that
+    are met again move on to the new half, so that only rare ones are forgotten.
+    """
+
+    def __init__(self, make: Callable[[str], object], most: int = _CACHED_WORDS):
+        self.make, self.most = make, most
+        self.older: dict[str, object] = {}
+
+    def __missing__(self, word: str) -> object:
+        found = self.older.get(word)
+        if found is None:
+            found = self.make(word)
+        if len(word) <= 40:
+            if len(self) >= self.most:
+                self.older = dict(self)
+                self.clear()
+            self[word] = found
+        return found
+
+
+class Encoder:
     """Encodes texts with a byte-level BPE tokenizer, remembering the ids of words.
 
     The tokenizer splits a text before a white-space character that follows
     another character, and encodes the parts on their own, so equal words have
-    equal ids wherever they stand.  Keys are words without the space before them.
-    When the newer half of the memory is full it becomes the older one; words that
-    are met again move on to the new half, so that only rare ones are forgotten.
+    equal ids wherever they stand.  Words are named without the space before them.
     With ``special_as_text`` the strings of special tokens are ordinary text.
     """
 
@@ -74,9 +95,9 @@ class Encoder(dict):
         self.split = self.tokenizer.model.tokenize
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
-        self.spelling = _byte_characters()
+        self.spelling = byte_characters()
         self.pieces: dict[str, bytes] = {"": b""}
-        self.older: dict[str, bytes] = {}
+        self.words = WordMemory(self.word)
 
     def plain(self, text: str) -> bytes:
         """The ids of ``text``, straight from the tokenizer."""
@@ -90,27 +111,19 @@ class Encoder(dict):
             self.pieces[text] = self.plain(text)
         return self.pieces[text]
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            if m := _WORD.fullmatch(word):
-                line, letters, tail = m.groups()
-                spelt = (letters if line else f" {letters}").encode().decode("latin-1").translate(self.spelling)
-                ids = self._piece(line) + array(self.code, [t.id for t in self.split(spelt)]).tobytes() + self._piece(tail)
-            else:
-                ids = self.plain(word if word[:1] == "\n" else " " + word)
-        if len(word) <= 40:
-            if len(self) >= _CACHED_WORDS:
-                self.older = dict(self)
-                self.clear()
-            self[word] = ids
-        return ids
+    def word(self, word: str) -> bytes:
+        """The ids of a word and the space before it, or of one that starts with a line feed."""
+        if m := _WORD.fullmatch(word):
+            line, letters, tail = m.groups()
+            spelt = (letters if line else f" {letters}").encode().decode("latin-1").translate(self.spelling)
+            return self._piece(line) + array(self.code, [t.id for t in self.split(spelt)]).tobytes() + self._piece(tail)
+        return self.plain(word if word[:1] == "\n" else " " + word)
 
     def encode(self, text: str) -> bytes:
         if _SPACES.search(text):
             return self.plain(text)
         first, *words = text.replace("\n", " \n").split(" ")
-        return self.plain(first) + b"".join(map(self.__getitem__, words))
+        return self.plain(first) + b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
