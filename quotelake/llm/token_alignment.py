@@ -1,55 +1,63 @@
 """Alignment of two tokenizers' tokens on the same text.
 
 Both tokenizers cut a text into tokens, and where a token of each ends at the same
-byte, the text can be cut for both.  Common ends are found by galloping: the shorter
-list of ends drives, and each end is searched in the longer one from the last match
-on, first in doubling steps, then by halving.  Their places in both lists slice the
-tokens into groups that cover the same bytes.
-
-Neither tokenizer joins words across a single space or a line feed, so words are
-aligned on their own and remembered; texts with longer white space are aligned whole.
+byte, the text can be cut for both.  Common ends are found by galloping: each end in
+the shorter list is searched in the longer one from where it should be, first in
+doubling steps, then by halving.  Their places in both lists slice the tokens into
+groups that cover the same bytes.  Many texts are searched at once, end to end.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.storage import read_corpus, stored
-from quotelake.llm.tokens import Encoder, WordMemory
-
-_LONG_SPACE = re.compile(r"\s\s|\s$")
-_CACHED_WORDS = 200_000
-_CHUNK = 1 << 23
+from quotelake.llm.tokens import Encoder
 
-#: Numbers of first and second tokens, groups as text, links as bytes of int64.
-Aligned = tuple[int, int, str, bytes]
+#: Characters of texts that are aligned at once, or one text if that is longer.
+_CHUNK = 1 << 19
 
 
-def common_ends(one: list[int], other: list[int]) -> list[tuple[int, int]]:
-    """Where each number that is in both rising lists stands in the one and in the other."""
+def common_ends(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the numbers that are in both rising lists stand in the one and in the other."""
     if len(one) > len(other):
-        return [(i, j) for j, i in common_ends(other, one)]
-    found, at, n = [], 0, len(other)
-    for i, end in enumerate(one):
-        step = 1
-        while at + step < n and other[at + step] < end:
-            at += step
-            step *= 2
-        at = bisect_left(other, end, at, min(at + step + 1, n))
-        if at == n:
-            break
-        if other[at] == end:
-            found.append((i, at))
-    return found
+        return common_ends(other, one)[::-1]
+    if not len(one):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    # Each number is searched between low and high: other[low] <= number < other[high].
+    n = len(other)
+    low = np.arange(len(one)) * n // len(one)
+    high = low + 1
+    step, far = 1, np.flatnonzero(other[low] > one)
+    while len(far):
+        high[far] = low[far]
+        low[far] = np.maximum(low[far] - step, 0)
+        far = far[(other[low[far]] > one[far]) & (low[far] > 0)]
+        step *= 2
+    step, far = 1, np.flatnonzero((high < n) & (other[np.minimum(high, n - 1)] <= one))
+    while len(far):
+        low[far] = high[far]
+        high[far] = np.minimum(high[far] + step, n)
+        far = far[high[far] < n]
+        far = far[other[high[far]] <= one[far]]
+        step *= 2
+    wide = np.flatnonzero(high - low > 1)
+    while len(wide):
+        middle = (low[wide] + high[wide]) // 2
+        above = other[middle] > one[wide]
+        high[wide[above]], low[wide[~above]] = middle[above], middle[~above]
+        wide = wide[high[wide] - low[wide] > 1]
+    found = np.flatnonzero(other[low] == one)
+    return found, low[found]
 
 
 class Aligner:
@@ -59,45 +67,43 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
 
         self.first, self.second = Encoder(tokenizer_json, special_as_text=True), SentencePieceProcessor(model_proto=model)
-        byte_of = {c: b for b, c in self.first.spelling.items()}
-        vocabulary = self.first.tokenizer.get_vocab(with_added_tokens=False)
-        self.first_bytes = {i: bytes(map(byte_of.__getitem__, piece)) for piece, i in vocabulary.items() if set(piece) <= byte_of.keys()}
+        vocabulary = self.first.tokenizer.get_vocab()
+        # A character of a byte-level token is a byte.
+        self.first_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.first_sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.words = WordMemory(self._word, _CACHED_WORDS)
-
-    def _aligned(self, a: list[int], b: list[int], data: bytes) -> Aligned | None:
-        """None if the tokens' bytes aren't ``data``."""
-        first, second = [self.first_bytes.get(i, b"") for i in a], [self.second_bytes[i] for i in b]
-        if b"".join(first) != data or b"".join(second) != data:
-            return None
-        ends = [np.cumsum([len(x) for x in tokens]).tolist() for tokens in (first, second)]
-        groups, links, i, j = [], [], 0, 0
-        for x, y in common_ends(*ends):
-            groups.append(f"{','.join(map(str, a[i : x + 1]))}|{','.join(map(str, b[j : y + 1]))}")
-            links.append(a[x] << 32 | b[y])
-            i, j = x + 1, y + 1
-        return len(a), len(b), ";".join(groups), np.array(links, np.int64).tobytes()
-
-    def _word(self, word: str) -> Aligned | bool:
-        a = np.frombuffer(self.first.word(word), self.first.dtype).tolist()
-        if word[:1] == "\n":
-            # The model puts a space in front, which no piece joins with a line feed.
-            return self._aligned(a, self.second.encode(word)[1:], word.encode()) or False
-        return self._aligned(a, self.second.encode(word), f" {word}".encode()) or False
-
-    def align(self, text: str) -> Aligned:
-        """Alignment of a text and the space that the model puts in front of it."""
-        if not text:
-            return 0, 0, "", b""
-        if _LONG_SPACE.search(spaced := " " + text):
-            a = np.frombuffer(self.first.plain(spaced), self.first.dtype).tolist()
-            return self._aligned(a, self.second.encode(text), spaced.encode()) or (0, 0, "", b"")
-        words = list(map(self.words.__getitem__, text.replace("\n", " \n").split(" ")))
-        if not all(words):
-            return 0, 0, "", b""
-        n_a, n_b, groups, links = zip(*words, strict=True)
-        return sum(n_a), sum(n_b), ";".join(groups), b"".join(links)
+        self.second_sizes = np.array(list(map(len, self.second_bytes)))
+        # How each id is written inside a side of a group and at its end.
+        n, m = len(self.first_sizes), len(pieces)
+        self.written = [f"{i}{end}" for size, ends in ((n, ",|"), (m, ",;")) for end in ends for i in range(size)]
+
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[str], pa.Array]:
+        """Numbers of first and second tokens, groups and links of each text."""
+        firsts, seconds = [], []
+        for text, ids in zip(texts, self.second.encode([t or "" for t in texts], num_threads=1), strict=True):
+            a = np.frombuffer(self.first.encode(f" {text}") if text else b"", self.first.dtype)
+            data = f" {text}".encode() if text else b""
+            # Byte-level tokens always spell the text; the model can change it.
+            same = b"".join(map(self.second_bytes.__getitem__, ids)) == data and self.first_sizes[a].sum() == len(data)
+            firsts.append(a if same else a[:0])
+            seconds.append(ids if same else [])
+        n_a, n_b = (np.array(list(map(len, x)), np.int64) for x in (firsts, seconds))
+        a, b = np.concatenate(firsts).astype(np.int64), np.fromiter(chain.from_iterable(seconds), np.int64, n_b.sum())
+        i, j = common_ends(np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b]))
+        # A group's second tokens follow its first ones.
+        last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        last_a[i] = last_b[j] = 1
+        before_a = np.cumsum(last_a) - last_a
+        before_b = np.cumsum(last_b) - last_b
+        codes = np.zeros(len(a) + len(b), np.int64)
+        codes[np.arange(len(a)) + np.concatenate([[0], j + 1])[before_a]] = a + last_a * len(self.first_sizes)
+        codes[np.arange(len(b)) + (i + 1)[before_b]] = b + last_b * len(self.second_sizes) + 2 * len(self.first_sizes)
+        written = list(map(self.written.__getitem__, codes.tolist()))
+        ends = np.cumsum([0, *(n_a + n_b)]).tolist()
+        groups = ["".join(written[x:y])[:-1] for x, y in zip(ends, ends[1:], strict=False)]
+        places = np.searchsorted(i, np.cumsum([0, *n_a])).astype(np.int32)
+        return n_a, n_b, groups, pa.ListArray.from_arrays(places, a[i] << 32 | b[j])
 
 
 @lru_cache(maxsize=1)
@@ -123,16 +129,14 @@ def aligned_tokens(docs: DataFrame, tokenizer_file: str, model_file: str) -> Dat
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files)
         for batch in batches:
-            first, held, rows = 0, 0, []
-            for i, text in enumerate(batch.column(1), 1):
-                rows.append(aligner.align(text.as_py()))
-                held += len(rows[-1][2]) + len(rows[-1][3])
-                if held > _CHUNK or i == batch.num_rows:
-                    n_a, n_b, groups, links = zip(*rows, strict=True)
-                    places = np.cumsum([0, *(len(x) // 8 for x in links)], dtype=np.int32)
-                    pairs = pa.ListArray.from_arrays(places, np.frombuffer(b"".join(links), np.int64))
-                    yield pa.record_batch([batch.column(0)[first:i], pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), pairs], ["doc_id", "n_a", "n_b", "groups", "links"])
-                    first, held, rows = i, 0, []
+            # A batch's rows are cut where so many characters have come together.
+            sizes = np.cumsum(pc.utf8_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False)) // _CHUNK
+            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
+            for first, end in zip(cuts, cuts[1:], strict=False):
+                if first < end:
+                    part = batch.slice(first, end - first)
+                    n_a, n_b, groups, links = aligner.align(part.column(1).to_pylist())
+                    yield pa.record_batch([part.column(0), n_a, n_b, pa.array(groups, pa.string()), links], ["doc_id", "n_a", "n_b", "groups", "links"])
 
     schema = "doc_id long, n_a long, n_b long, groups string, links array<long>"
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(align, schema)

@@ -16,9 +16,10 @@ FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_
 
 def test_galloping_finds_all_common_numbers():
     rng = np.random.default_rng(1)
-    for n, m in [(0, 5), (1, 200), (50, 60), (300, 9), (80, 80)]:
+    for n, m in [(0, 5), (1, 200), (50, 60), (300, 9), (80, 80)] * 9:
         one, other = (sorted(rng.choice(400, k, replace=False).tolist()) for k in (n, m))
-        assert common_ends(one, other) == [(one.index(x), other.index(x)) for x in sorted({*one} & {*other})]
+        found = common_ends(np.array(one, int), np.array(other, int))
+        assert list(zip(*(x.tolist() for x in found), strict=True)) == [(one.index(x), other.index(x)) for x in sorted({*one} & {*other})]
 
 
 def _spelling():
