@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,8 +58,13 @@ def _features(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None =
 def _telling(features: np.ndarray, above: np.ndarray, grades: np.ndarray) -> np.ndarray:
     """Which features are far more frequent in graded texts than chance would have it."""
     rate = grades.mean() if len(grades) else 0.0
-    count, bad = np.bincount(features, minlength=1 << BITS), np.bincount(features[above], minlength=1 << BITS)
-    return (bad >= LEAST_DOCS) & (bad > count / 2) & (bad - count * rate > LEAST_DEVIATIONS * np.sqrt(count * rate * (1 - rate)))
+    bad = np.bincount(features[above], minlength=1 << BITS)
+    telling = np.zeros(1 << BITS, bool)
+    # Few features are in enough graded texts; only these need the other tests.
+    some = np.flatnonzero(bad >= LEAST_DOCS)
+    bad, count = bad[some], np.bincount(features, minlength=1 << BITS)[some]
+    telling[some] = (bad > count / 2) & (bad - count * rate > LEAST_DEVIATIONS * np.sqrt(count * rate * (1 - rate)))
+    return telling
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -136,9 +142,12 @@ def graded_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> tup
     _, first, copy = np.unique(rows["content"].to_numpy(), return_index=True, return_inverse=True)
     toxic = np.zeros(len(first), np.int64)
     np.maximum.at(toxic, copy, rows["toxic"].to_numpy())
-    lists = rows["features"].take(pa.array(first)).combine_chunks()
-    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
-    features, doc = lists.flatten().to_numpy(), np.repeat(np.arange(len(toxic), dtype=np.int32), lists.value_lengths().to_numpy())
+    lists = rows["features"].take(pa.array(first))
+    # What the driver holds is the largest part of its memory: let go of each copy early.
+    del rows
+    features = np.concatenate([c.flatten().to_numpy() for c in lists.chunks] or [np.zeros(0, np.int32)])
+    doc = np.repeat(np.arange(len(toxic), dtype=np.int32), pc.list_value_length(lists).to_numpy())
+    del lists
     telling = _telling(features, (toxic > 0)[doc], toxic > 0)[features]
     features, doc = features[telling].astype(np.int64), doc[telling]
     held = np.bincount(doc, minlength=len(toxic))
