@@ -84,6 +84,28 @@ def merge_update_ema(stored: DataFrame, n: int = 20) -> DataFrame:
     return with_ema(stored, n).select(*FACT_COLUMNS)
 
 
+def reconcile_facts(stored: DataFrame, rebuilt: DataFrame, dim_company: DataFrame) -> DataFrame:
+    """Facts that differ between two loads, or that only one of them holds.
+
+    A company key follows from symbol and valid_from, so both loads name a version
+    alike; ``dim_company`` tells its valid_from.  NULL equals NULL.
+    """
+    keys, measures = ["date_key", "company_key", "symbol"], ["daily_return_pct", "sma_20", "volatility_20", "ema_20"]
+    compared = [*PRICE_COLUMNS, "volume", "traded_value", "intraday_range", *measures]
+    one, other = (df.select(*keys, F.struct(*compared).alias(side)) for df, side in ((stored, "stored"), (rebuilt, "rebuilt")))
+    differing = one.join(other, keys, "full").filter(~F.col("stored").eqNullSafe(F.col("rebuilt")))
+    versions = dim_company.select("company_key", "valid_from")
+    status = F.when(F.col("rebuilt").isNull(), "stored_only").when(F.col("stored").isNull(), "rebuilt_only").otherwise("changed")
+    names = {"daily_return_pct": "return"}
+    return differing.join(versions, "company_key").select(
+        "symbol",
+        F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("full_date"),
+        "valid_from",
+        status.alias("status"),
+        *[F.col(f"{side}.{m}").alias(f"{side}_{names.get(m, m)}") for m in measures for side in ("stored", "rebuilt")],
+    )
+
+
 def unmatched_history(history: DataFrame, dim_company: DataFrame) -> DataFrame:
     """Series rows dropped for lack of a valid company version."""
     series = price_series(history).select("symbol", "trade_date")

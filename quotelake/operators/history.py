@@ -167,3 +167,51 @@ def late_arrivals(history: DataFrame) -> DataFrame:
         .withColumn("first_later_load_ts", F.min("load_ts").over(after))
         .filter(F.col("first_later_load_ts") < F.col("load_ts"))
     )
+
+
+def resume_history(stored: DataFrame, files: DataFrame) -> DataFrame:
+    """A stored history brought up to date from price files, with ``is_new`` for the added rows.
+
+    ``files`` holds the lines of the files (payload_id, line_no, fetched_at and the
+    staged columns).  Files count in the order of (fetched_at, payload_id), and each adds
+    only days after the latest one that its symbol has by then.  As that is the greatest
+    day stored or in any earlier file, a running maximum replaces the loop over files.
+    Of equal days within a file the first line counts.  Applying files again adds nothing.
+    """
+    lines = keyed_rows(files)
+    ends = lines.groupBy("symbol", "fetched_at", "payload_id").agg(F.max("trade_date").alias("end"))
+    earlier = Window.partitionBy("symbol").orderBy("fetched_at", "payload_id").rowsBetween(Window.unboundedPreceding, -1)
+    known = stored.groupBy("symbol").agg(F.max("trade_date").alias("stored_end"))
+    # greatest() skips NULLs: no day is known before a new symbol's first file.
+    marks = ends.withColumn("before", F.max("end").over(earlier)).join(known, "symbol", "left")
+    marks = marks.select("symbol", "payload_id", F.greatest("before", "stored_end").alias("known_until"))
+    fresh = lines.join(marks, ["symbol", "payload_id"]).filter("known_until is null or trade_date > known_until")
+    values = F.struct("line_no", *PRICE_COLUMNS, "volume", "load_ts", "source_name")
+    added = fresh.groupBy("symbol", "trade_date").agg(F.min(values).alias("w")).select("symbol", "trade_date", "w.*").drop("line_no")
+    columns = ["symbol", "trade_date", *PRICE_COLUMNS, "volume", "load_ts", "source_name"]
+    return stored.select(*columns, F.lit(False).alias("is_new")).unionByName(added.select(*columns, F.lit(True).alias("is_new")))
+
+
+def backfill_plan(history: DataFrame) -> DataFrame:
+    """Runs of trading days that each symbol lacks between its first and last staged day.
+
+    A trading day is a weekday on which any symbol has a row.  Trading days are
+    numbered, so a gap shows as a jump between a symbol's neighbouring numbers, and
+    weekends and holidays never break a run; no missing day is listed on the way.
+    """
+    weekday = F.weekday("trade_date") < 5
+    # One row for each day of the calendar.
+    number = F.sum(weekday.cast("long")).over(Window.orderBy("trade_date"))
+    days = history.select("trade_date").distinct().select("trade_date", number.alias("number"), weekday.alias("trading"))
+    by_symbol = Window.partitionBy("symbol").orderBy("trade_date")
+    rows = history.select("symbol", "trade_date").join(F.broadcast(days), "trade_date")
+    rows = rows.select("*", F.lag("number").over(by_symbol).isNull().alias("opens"), F.lead("number").over(by_symbol).isNull().alias("closes"))
+    # A weekend day is no trading day; at either end it stands for the trading day beyond it.
+    place = F.when(F.col("trading") | F.col("opens"), F.col("number")).when(F.col("closes"), F.col("number") + 1)
+    placed = rows.select("symbol", "trade_date", place.alias("place")).filter("place is not null")
+    gaps = placed.withColumn("before", F.lag("place").over(by_symbol)).filter("place - before > 1")
+    trading = days.filter("trading")
+    first = trading.select((F.col("number") - 1).alias("before"), F.col("trade_date").alias("gap_start"))
+    last = trading.select((F.col("number") + 1).alias("place"), F.col("trade_date").alias("gap_end"))
+    found = gaps.join(F.broadcast(first), "before").join(F.broadcast(last), "place")
+    return found.select("symbol", "gap_start", "gap_end", (F.col("place") - F.col("before") - 1).alias("missing_days"))

@@ -24,6 +24,7 @@ from quotelake.operators import indicators as IND
 from quotelake.operators import patterns as P
 from quotelake.operators import profiling as PR
 from quotelake.operators import quality as Q
+from quotelake.operators import research as R
 from quotelake.plans import storage
 from quotelake.plans import warehouse as W
 from quotelake.session import checkpoint_root, scratch_path
@@ -439,6 +440,26 @@ def approx_symbol_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.approx_symbol_medians(staged_history(spark, base_dir))
 
 
+def sector_index_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily index of each sector, its companies weighted by the capitalisation known that day."""
+    return R.sector_index_levels(_star(spark, base_dir), tables.company_profiles(spark, base_dir))
+
+
+def crossover_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every trade that buys at a golden cross and sells at the next death cross."""
+    return R.crossover_backtest(_star(spark, base_dir))
+
+
+def benchmark_beta(spark: SparkSession, base_dir: str, benchmark: str = "QIDX", min_days: int = 100) -> DataFrame:
+    """Yearly beta and alpha of every symbol against the benchmark."""
+    return R.benchmark_beta(staged_history(spark, base_dir), benchmark, min_days)
+
+
+def price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly, monthly, quarterly and yearly price bars with each bar's return."""
+    return R.price_bars(staged_history(spark, base_dir))
+
+
 # --------------------------------------------------------------------------- patterns
 
 
@@ -569,6 +590,17 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.late_arrivals(staged_history(spark, base_dir))
 
 
+def backfill_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date ranges that each symbol must be fetched again for, as trading days never arrived."""
+    return H.backfill_plan(staged_history(spark, base_dir))
+
+
+def reconcile_stored_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts that insert-only loads left outdated, against a full rebuild."""
+    rebuilt = stored_warehouse(spark, base_dir)
+    return FT.reconcile_facts(incremental_fact_load(spark, base_dir), rebuilt.fact, rebuilt.dim_company)
+
+
 def quality_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """One violations count per data-quality check over the landing tables."""
     prices = _prices(spark, base_dir)
