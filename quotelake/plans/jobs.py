@@ -25,7 +25,7 @@ from quotelake.operators import patterns as P
 from quotelake.operators import profiling as PR
 from quotelake.operators import quality as Q
 from quotelake.operators import research as R
-from quotelake.plans import storage
+from quotelake.plans import first_load, staging, storage
 from quotelake.plans import warehouse as W
 from quotelake.session import checkpoint_root, scratch_path
 from quotelake.sources import payloads, staging_csv, tables
@@ -96,9 +96,21 @@ def merge_price_history_run(spark: SparkSession, base_dir: str) -> tuple[DataFra
     rows = tables.price_rows(spark, base_dir)
     obs = Observation("null_keys")
     counted = rows.observe(obs, F.count_if(F.col("symbol").isNull() | F.col("trade_date").isNull()).alias("null_keys"))
-    out = scratch_path(spark, "stg_daily_prices")
-    history = _write(H.merge_price_history(counted), out)
-    return history, int(obs.get["null_keys"])
+    history = staging.replace_table(H.merge_price_history(counted), staging.staging_folder(spark, base_dir, "merged_history"))
+    left_out = int(obs.get["null_keys"])
+    staging.replace_table(spark.createDataFrame([(left_out,)], "null_keys long"), staging.staging_folder(spark, base_dir, "merged_history_left_out"))
+    return history, left_out
+
+
+def resume_price_history(
+    spark: SparkSession,
+    base_dir: str,
+    stored_until: dt.date = dt.date(2020, 1, 1),
+    load_ts: dt.datetime = first_load.LOAD_TS,
+    source_name: str = first_load.SOURCE_NAME,
+) -> DataFrame:
+    """Add to a stored history what raw price files hold after each symbol's last day."""
+    return first_load.resume_price_history(spark, base_dir, stored_until, load_ts, source_name)
 
 
 def price_watermarks(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2027, 1, 1)) -> DataFrame:
@@ -119,7 +131,7 @@ def ingest_company_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_company_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type the latest profile snapshot as the staged overview and write it."""
-    return _write(_overview(spark, base_dir), scratch_path(spark, "stg_company_overview"))
+    return staging.replace_table(_overview(spark, base_dir), staging.staging_folder(spark, base_dir, "latest_overview"))
 
 
 def ingest_index_members(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,7 +144,7 @@ def ingest_index_members(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_index_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the membership onto the declared staging schema and write it."""
-    return _write(_members(spark, base_dir), scratch_path(spark, "stg_index_members"))
+    return staging.replace_table(_members(spark, base_dir), staging.staging_folder(spark, base_dir, "membership"))
 
 
 def _staging_sets(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -325,9 +337,12 @@ def incremental_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.incremental_fact_load(spark, base_dir, f"{checkpoint_root(spark)}/warehouse")
 
 
-def refresh_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build, validate and publish the warehouse; returns the published row counts."""
-    return W.refresh_warehouse(spark, base_dir, f"{checkpoint_root(spark)}/warehouse")
+def refresh_warehouse(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Build, validate and publish the warehouse; returns the published row counts.
+
+    With ``as_of``, only what had landed by midnight UTC of that date counts.
+    """
+    return W.refresh_warehouse(spark, base_dir, f"{checkpoint_root(spark)}/warehouse", as_of=as_of)
 
 
 def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -336,6 +351,16 @@ def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.check_constraints(wh.dim_date, wh.dim_company, wh.fact)
 
 
+def warehouse_from_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First load of a warehouse from raw price files, profile objects and listing pages."""
+    return first_load.warehouse_from_raw(spark, base_dir, f"{checkpoint_root(spark)}/warehouse")
+
+
+def warehouse_as_of(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2020, 1, 1), symbols: list[str] | None = None) -> DataFrame:
+    """Facts of chosen symbols (every index member by default) as of a past date."""
+    return W.warehouse_as_of(spark, base_dir, f"{checkpoint_root(spark)}/warehouse", as_of, symbols)
+
+
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of staged prices, facts, company versions and calendar days."""
     wh = stored_warehouse(spark, base_dir)

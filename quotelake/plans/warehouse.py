@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.dimensions import build_company_dimension, build_dim_date, stage_index_members
 from quotelake.operators.facts import Warehouse, fact_candidates, merge_insert_facts, merge_update_ema
-from quotelake.operators.history import merge_price_history
+from quotelake.operators.history import merge_price_history, restrict_to_universe
 from quotelake.operators.indicators import quarantined_rows, with_ema
 from quotelake.operators.quality import check_constraints, load_audit
 from quotelake.plans import storage
@@ -82,6 +82,9 @@ def _write_fact(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     return stage(spark, path, with_year, ["year"]).select(*FACT_COLUMNS)
 
 
+_WAREHOUSE_PARTS = ("functions", "operators", "plans", "sources")
+
+
 def _code_digest() -> str:
     """Digest of the library's own source, so a changed build never reuses an old snapshot."""
     digest = hashlib.sha1()
@@ -90,7 +93,8 @@ def _code_digest() -> str:
         # Read through the import system, so that a library shipped as a zip has sources too.
         for item in sorted(folders.pop().iterdir(), key=lambda x: x.name):
             if item.is_dir():
-                folders.append(item)
+                # Optional parts that no warehouse depends on don't count.
+                folders += [item] if item.name in _WAREHOUSE_PARTS else []
             elif item.name.endswith(".py"):
                 digest.update(item.read_bytes())
     return digest.hexdigest()
@@ -116,9 +120,8 @@ def _violations(checks: DataFrame) -> list[tuple[str, str, int]]:
 def published_snapshot(spark: SparkSession, root: str) -> str | None:
     """The snapshot folder the highest pointer names, if any."""
     names = [n for n in storage.list_names(spark, f"{root}/published") if n.endswith(".txt")]
-    if not names:
-        return None
-    return storage.read_text(spark, f"{root}/published/{names[-1]}")
+    # A pointer whose write was interrupted is empty and points at nothing.
+    return next(filter(None, (storage.read_text(spark, f"{root}/published/{n}") for n in reversed(names))), None)
 
 
 def publish(spark: SparkSession, root: str, snapshot: str) -> None:
@@ -150,47 +153,85 @@ LANDING_INPUTS = ["price_rows", "company_profiles", "index_members"]
 _OPENED: dict[tuple[str, str], Warehouse] = {}
 
 
-def materialize(spark: SparkSession, base_dir: str, root: str, n: int = 20) -> tuple[str, Warehouse]:
-    """Write (or reuse) the warehouse snapshot of the current inputs.
+def build_snapshot(spark: SparkSession, snap: str, history: Callable[[], DataFrame], companies: Callable[[], DataFrame], n: int = 20) -> Warehouse:
+    """Write (or reuse) history, quarantine, calendar, company dimension and fact below ``snap``."""
+    staged = stage(spark, f"{snap}/stg_daily_prices", history)
+    stage(spark, f"{snap}/quarantine", lambda: quarantined_rows(staged))
+    dim_date = stage(spark, f"{snap}/dim_date", lambda: build_dim_date(staged))
+    dim_company = stage(spark, f"{snap}/dim_company", companies)
+    fact = _write_fact(spark, f"{snap}/fact_daily_quote", lambda: with_ema(fact_candidates(staged, dim_company, n), n))
+    return Warehouse(history=staged, dim_date=dim_date, dim_company=dim_company, fact=fact)
+
+
+def publish_checked(spark: SparkSession, root: str, snap: str, wh: Warehouse) -> DataFrame:
+    """Publish a snapshot if it breaks no constraint; returns one row of counts."""
+    checks = stage(spark, f"{snap}/checks", lambda: check_constraints(wh.dim_date, wh.dim_company, wh.fact))
+    bad = _violations(checks)
+    if bad:
+        raise ValidationError(f"warehouse snapshot {snap} breaks constraints: {bad}")
+    audit = stage(spark, f"{snap}/audit", lambda: load_audit(wh.history, wh.fact, wh.dim_company, wh.dim_date))
+    publish(spark, root, snap)
+    return audit
+
+
+def landed_before(spark: SparkSession, base_dir: str, as_of: dt.date | None) -> tuple[DataFrame, DataFrame]:
+    """Price lines and company profiles that had landed by midnight UTC of ``as_of`` (all if None)."""
+    rows, profiles = tables.price_rows(spark, base_dir), tables.company_profiles(spark, base_dir)
+    if as_of is None:
+        return rows, profiles
+    midnight = dt.datetime(as_of.year, as_of.month, as_of.day, tzinfo=dt.timezone.utc)
+    return rows.filter(F.col("load_ts") < F.lit(midnight)), profiles.filter(F.col("snapshot_date") < F.lit(as_of))
+
+
+def materialize(spark: SparkSession, base_dir: str, root: str, n: int = 20, as_of: dt.date | None = None) -> tuple[str, Warehouse]:
+    """Write (or reuse) the warehouse snapshot of the current inputs, as they stood at ``as_of``.
 
     The snapshot folder is named by a fingerprint of the input files, so the
     same inputs always map to the same, already written tables: analytical
     queries read the stored measures instead of recomputing them.
     """
-    snap = f"{root}/snapshots/{input_fingerprint(spark, base_dir, LANDING_INPUTS, str(n))}"
+    snap = f"{root}/snapshots/{input_fingerprint(spark, base_dir, LANDING_INPUTS, f'{n}|{as_of}')}"
     key = (spark.sparkContext.applicationId, snap)
-    if key in _OPENED:
-        return snap, _OPENED[key]
-    history = stage(spark, f"{snap}/stg_daily_prices", lambda: merge_price_history(tables.price_rows(spark, base_dir)))
-    stage(spark, f"{snap}/quarantine", lambda: quarantined_rows(history))
-    dim_date = stage(spark, f"{snap}/dim_date", lambda: build_dim_date(history))
-    dim_company = stage(
-        spark,
-        f"{snap}/dim_company",
-        lambda: build_company_dimension(
-            tables.company_profiles(spark, base_dir), stage_index_members(tables.index_members(spark, base_dir))
-        ),
-    )
-    fact = _write_fact(spark, f"{snap}/fact_daily_quote", lambda: with_ema(fact_candidates(history, dim_company, n), n))
-    _OPENED[key] = Warehouse(history=history, dim_date=dim_date, dim_company=dim_company, fact=fact)
+    if key not in _OPENED:
+        rows, profiles = landed_before(spark, base_dir, as_of)
+        members = stage_index_members(tables.index_members(spark, base_dir))
+        _OPENED[key] = build_snapshot(spark, snap, lambda: merge_price_history(rows), lambda: build_company_dimension(profiles, members), n)
     return snap, _OPENED[key]
 
 
-def refresh_warehouse(spark: SparkSession, base_dir: str, root: str, n: int = 20) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, base_dir: str, root: str, n: int = 20, as_of: dt.date | None = None) -> DataFrame:
     """Whole load: staged history, calendar, company versions, facts with EMA.
 
     Rows with a NULL price or volume are quarantined; the result is checked
     with :func:`check_constraints` and published only when every count is 0.
+    With ``as_of``, the load sees only what had landed by then.
     Returns one row of counts of what was published.
     """
-    snap, wh = materialize(spark, base_dir, root, n)
-    checks = stage(spark, f"{snap}/checks", lambda: check_constraints(wh.dim_date, wh.dim_company, wh.fact))
-    bad = _violations(checks)
-    if bad:
-        raise ValidationError(f"warehouse snapshot {snap} breaks constraints: {bad}")
-    audit = stage(spark, f"{snap}/audit", lambda: load_audit(wh.history, wh.fact, wh.dim_company, wh.dim_date))
-    publish(spark, root, snap)
-    return audit
+    return publish_checked(spark, root, *materialize(spark, base_dir, root, n, as_of))
+
+
+def warehouse_as_of(spark: SparkSession, base_dir: str, root: str, as_of: dt.date, symbols: list[str] | None = None, n: int = 20) -> DataFrame:
+    """Facts of chosen symbols as a load on a past date would have made them.
+
+    Without ``symbols``, every index member is loaded.  Only their lines are folded and
+    measured, which changes no other symbol's rows.  Listed symbols without any price
+    are written to ``without_prices`` beside the snapshot, which is checked and then
+    published below ``root``/as_of, apart from the main warehouse.
+    """
+    members = tables.index_members(spark, base_dir)
+    chosen = members if symbols is None else spark.createDataFrame([(s,) for s in symbols], "symbol string")
+    chosen = chosen.select("symbol").filter(F.col("symbol").isNotNull()).distinct()
+    names = "members" if symbols is None else hashlib.sha1("\0".join(sorted(set(symbols))).encode()).hexdigest()
+    snap = f"{root}/snapshots/{input_fingerprint(spark, base_dir, LANDING_INPUTS, f'{n}|{as_of}|{names}')}"
+    rows, profiles = (restrict_to_universe(df, chosen) for df in landed_before(spark, base_dir, as_of))
+    wh = build_snapshot(spark, snap, lambda: merge_price_history(rows), lambda: build_company_dimension(profiles, stage_index_members(members)), n)
+    stage(spark, f"{snap}/without_prices", lambda: chosen.join(wh.history, "symbol", "left_anti"))
+    publish_checked(spark, f"{root}/as_of", snap, wh)
+    company = wh.dim_company.select("company_key", "company_name", "sector", "industry", "valid_from", "is_current")
+    return wh.fact.join(company, "company_key").join(wh.dim_date.select("date_key", "full_date"), "date_key").select(
+        "symbol", "full_date", "company_name", "sector", "industry", "valid_from", "is_current",
+        "close_price", "volume", "daily_return_pct", "sma_20", "ema_20", "volatility_20",
+    )
 
 
 # --------------------------------------------------------------------------- incremental replay

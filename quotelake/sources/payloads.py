@@ -3,8 +3,8 @@
 * Price files: CSV text, one body per row.  Lines are split and typed with
   built-in expressions inside the row (``split`` / ``posexplode``), so a file
   is parsed where it is read, with no shuffle and no Python.
-* Profile objects: JSON parsed with an explicit all-text schema and a
-  corrupt-record column, so invalid or truncated bodies are caught.
+* Profile objects: JSON parsed once as a variant, each field read as text, so
+  invalid or truncated bodies and values of other types are told apart.
 * Index listings: the first HTML table of each page, parsed by a small
   standard-library parser inside ``mapInPandas``, one page per row.
 """
@@ -19,7 +19,6 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quotelake.schemas import MEMBER_TEXT_COLUMNS, PRICE_COLUMNS
 
@@ -63,16 +62,19 @@ def _price_lines(body: Column) -> Column:
     return F.filter(lines, lambda line: F.trim(line) != "")
 
 
-def price_payload_rejects(payloads: DataFrame) -> DataFrame:
-    """Payloads that give no rows, with the reason."""
+def _price_reject_reason() -> Column:
+    """Why a payload gives no rows; NULL if it gives some."""
     body = F.regexp_replace(F.col("body"), r"^\s+", "")
-    lines = _price_lines(F.col("body"))
-    reason = (
+    return (
         F.when(body.startswith("{"), "json_error_body")
         .when(body.startswith("<"), "html_error_body")
-        .when(F.size(lines) < 2, "no_data_lines")
+        .when(F.size(_price_lines(F.col("body"))) < 2, "no_data_lines")
     )
-    return payloads.select("payload_id", "file_name", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def price_payload_rejects(payloads: DataFrame) -> DataFrame:
+    """Payloads that give no rows, with the reason."""
+    return payloads.select("payload_id", "file_name", _price_reject_reason().alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def parse_price_payloads(payloads: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def parse_price_payloads(payloads: DataFrame) -> DataFrame:
     shifted by an offset; prices are rounded half away from zero to 4 places;
     volume is a whole count.
     """
-    accepted = payloads.join(price_payload_rejects(payloads).select("payload_id"), "payload_id", "left_anti")
+    accepted = payloads.filter(_price_reject_reason().isNull())
     exploded = accepted.select(
         "payload_id",
         "fetched_at",
@@ -106,40 +108,38 @@ def parse_price_payloads(payloads: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- profiles
 
-_PROFILE_SCHEMA = T.StructType(
-    [T.StructField(key, T.StringType(), True) for key, _ in PROFILE_KEYS]
-    + [T.StructField("_corrupt", T.StringType(), True)]
-)
-
+def judged_profiles(payloads: DataFrame) -> DataFrame:
+    """Every payload with its profile fields and, if it can't be used, the reject reason.
 
-def _symbol_as(dtype) -> T.StructType:
-    return T.StructType([T.StructField("Symbol", dtype, True)])
+    A body must hold one JSON object and nothing else.  It is parsed once, inside two
+    brackets: there a second object, a spare brace or a missing one is an error, or
+    makes a second element.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("[["), F.col("body"), F.lit("]]")))
+    parsed = payloads.select("payload_id", "fetched_at", "body", whole.alias("whole"))
 
+    def part(path: str, kind: str = "variant") -> Column:
+        return F.try_variant_get("whole", path, kind)
 
-def _parsed_profiles(payloads: DataFrame) -> DataFrame:
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-    parsed = F.from_json(F.col("body"), _PROFILE_SCHEMA, options)
-    is_object = F.ltrim(F.col("body")).startswith("{") & F.rtrim(F.col("body")).endswith("}")
-    # The text schema turns numbers, booleans and nested values into text; reading the
-    # Symbol again as a number and as a boolean tells those apart from a string.
-    not_text = (
-        F.from_json(F.col("body"), _symbol_as(T.DoubleType()), {"mode": "PERMISSIVE"}).getField("Symbol").isNotNull()
-        | F.from_json(F.col("body"), _symbol_as(T.BooleanType()), {"mode": "PERMISSIVE"}).getField("Symbol").isNotNull()
-        | parsed.getField("Symbol").rlike(r"^[\[{]")
+    one = F.ltrim(F.regexp_replace(F.col("body"), r"^\s+", "")).startswith("{") & part("$[1]").isNull() & part("$[0][1]").isNull()
+    symbol = part("$[0][0].Symbol")
+    reason = (
+        F.when(F.col("whole").isNull() | ~one, "invalid_json")
+        .when(symbol.isNull() | F.is_variant_null(symbol), "missing_symbol")
+        .when(F.schema_of_variant(symbol) != "STRING", "symbol_not_text")
+        .when(part("$[0][0].Symbol", "string") == "", "missing_symbol")
     )
-    return payloads.select(
-        "payload_id", "fetched_at", "body", parsed.alias("p"), is_object.alias("_obj"), not_text.alias("_not_text")
+    fields = [part(f"$[0][0].{key}", "string") for key, _ in PROFILE_KEYS]
+    return parsed.select(
+        "payload_id",
+        *[F.when(value != "", value).alias(name) for value, (_, name) in zip(fields, PROFILE_KEYS)],
+        "fetched_at",
+        reason.alias("reason"),
     )
 
 
 def profile_payload_rejects(payloads: DataFrame) -> DataFrame:
-    p = _parsed_profiles(payloads)
-    reason = (
-        F.when(~F.col("_obj") | F.col("p").isNull() | F.col("p._corrupt").isNotNull(), "invalid_json")
-        .when(F.col("p.Symbol").isNull() | (F.col("p.Symbol") == ""), "missing_symbol")
-        .when(F.col("_not_text"), "symbol_not_text")
-    )
-    return p.select("payload_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return judged_profiles(payloads).filter(F.col("reason").isNotNull()).select("payload_id", "reason")
 
 
 def parse_profile_payloads(payloads: DataFrame) -> DataFrame:
@@ -148,12 +148,7 @@ def parse_profile_payloads(payloads: DataFrame) -> DataFrame:
     JSON escapes are decoded, nothing is trimmed; absent keys, JSON null and
     empty strings become NULL, while the text 'None' is kept.
     """
-    p = _parsed_profiles(payloads).join(profile_payload_rejects(payloads), "payload_id", "left_anti")
-    return p.select(
-        "payload_id",
-        *[F.when(F.col(f"p.{key}") != "", F.col(f"p.{key}")).alias(name) for key, name in PROFILE_KEYS],
-        "fetched_at",
-    )
+    return judged_profiles(payloads).filter(F.col("reason").isNull()).drop("reason")
 
 
 # --------------------------------------------------------------------------- index listings

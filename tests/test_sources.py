@@ -167,3 +167,13 @@ def test_file_readers_match_payload_parsers(spark, sf001):
         (folder / "profiles" / f"{r['payload_id']}-{r['file_name']}").write_text(r["body"], encoding="utf-8")
     profiles = files.read_profile_files(spark, str(folder / "profiles"))
     assert profiles.count() == payloads.parse_profile_payloads(tables.profile_payloads(spark, sf001)).count()
+
+
+def test_profile_body_is_exactly_one_object(spark):
+    good = ['\n{"Symbol": "AB", "Name": "A \\u00e9"}\t', '{"Symbol": "NaN"}', '{"Symbol":"AB","Name":null,"Other":[1,{"a":2}]}', '{"Symbol": "12"}']
+    bad = ['{"Symbol":"A"}{"Symbol":"B"}', '{"Symbol":"A"},{"Symbol":"B"}', '{"Symbol":"A"}}', "{'Symbol':'A'}", '{"Symbol":"A"', '{"Symbol":12}',
+           '{"Symbol":null}', '{"Symbol":["A"]}', '{"Symbol":""}', "{}", '[{"Symbol":"A"}]', '"Symbol"', "", '{"Symbol":"A"}] [{"Symbol":"B"}', '{"Symbol":"A"},null']
+    df = _payloads(spark, [("overviewAB.json", body) for body in good + bad])
+    found = [(r.payload_id, r.symbol, r.company_name) for r in payloads.parse_profile_payloads(df).orderBy("payload_id").collect()]
+    assert found == [(1, "AB", "A é"), (2, "NaN", None), (3, "AB", None), (4, "12", None)]
+    assert payloads.profile_payload_rejects(df).count() == len(bad)
