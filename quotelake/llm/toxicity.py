@@ -15,12 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.hashing import ALPHANUMERIC, FOLDED, PrefixHash, flat_texts, mix, word_spans
-from quotelake.llm.storage import read_corpus
+from quotelake.llm.storage import read_corpus, stored
 
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE = 12_000
@@ -55,18 +54,6 @@ def _features(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None =
     return both & ((1 << BITS) - 1), np.searchsorted(both >> BITS, np.arange(len(offsets)))
 
 
-def _telling(features: np.ndarray, above: np.ndarray, grades: np.ndarray) -> np.ndarray:
-    """Which features are far more frequent in graded texts than chance would have it."""
-    rate = grades.mean() if len(grades) else 0.0
-    bad = np.bincount(features[above], minlength=1 << BITS)
-    telling = np.zeros(1 << BITS, bool)
-    # Few features are in enough graded texts; only these need the other tests.
-    some = np.flatnonzero(bad >= LEAST_DOCS)
-    bad, count = bad[some], np.bincount(features, minlength=1 << BITS)[some]
-    telling[some] = (bad > count / 2) & (bad - count * rate > LEAST_DEVIATIONS * np.sqrt(count * rate * (1 - rate)))
-    return telling
-
-
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -87,9 +74,7 @@ def fit(features: np.ndarray, places: np.ndarray, grades: np.ndarray, steps: int
     """Fit by accelerated proximal gradient steps on the mean log likelihood."""
     n, top = len(grades), int(grades.max(initial=0))
     doc = np.repeat(np.arange(n), np.diff(places))
-    useful = _telling(features, grades[doc] > 0, grades > 0)
-    used, keep = np.flatnonzero(useful), useful[features]
-    local, doc = (np.cumsum(useful) - 1)[features[keep]], doc[keep]
+    used, local = np.unique(features, return_inverse=True)
     above = np.array([np.clip((grades > k).mean(), 1 / (n + 1), n / (n + 1)) for k in range(top)])
     thresholds = -np.log(above / (1 - above))
     w = z = np.zeros(len(used))
@@ -138,21 +123,26 @@ def graded_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> tup
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(features.astype(np.uint64) + np.uint64(1)))])[places]
                 yield pa.record_batch([batch.column(0)[first:end], np.diff(sums).view(np.int64), pa.ListArray.from_arrays(places.astype(np.int32), features.astype(np.int32))], ["toxic", "content", "features"])
 
-    rows = docs.join(known, "doc_id").select(F.col("toxic").cast("int"), F.col("text").cast("string")).mapInArrow(read, "toxic int, content long, features array<int>").toArrow()
-    _, first, copy = np.unique(rows["content"].to_numpy(), return_index=True, return_inverse=True)
-    toxic = np.zeros(len(first), np.int64)
-    np.maximum.at(toxic, copy, rows["toxic"].to_numpy())
-    lists = rows["features"].take(pa.array(first))
-    # What the driver holds is the largest part of its memory: let go of each copy early.
-    del rows
-    features = np.concatenate([c.flatten().to_numpy() for c in lists.chunks] or [np.zeros(0, np.int32)])
-    doc = np.repeat(np.arange(len(toxic), dtype=np.int32), pc.list_value_length(lists).to_numpy())
-    del lists
-    telling = _telling(features, (toxic > 0)[doc], toxic > 0)[features]
-    features, doc = features[telling].astype(np.int64), doc[telling]
-    held = np.bincount(doc, minlength=len(toxic))
-    severe = held > np.median(held[(toxic > 0) & (held > 0)]) if held.any() else toxic < 0
-    return features, np.searchsorted(doc, np.arange(len(toxic) + 1)), np.where(toxic > 0, 1 + severe, 0)
+    rows = docs.join(known, "doc_id").select(F.col("toxic").cast("int"), F.col("text").cast("string")).mapInArrow(read, "toxic int, content long, features array<int>")
+    texts = stored(rows.groupBy("content").agg(F.max("toxic").alias("toxic"), F.first("features").alias("features")), "graded-texts")
+    graded = texts.select("content", "toxic").toArrow()
+    contents, toxic = graded["content"].to_numpy(), graded["toxic"].to_numpy() > 0
+    rate = float(toxic.mean()) if len(toxic) else 0.0
+    # A telling feature is far more frequent in toxic texts than chance would have it.
+    held = texts.select("content", "toxic", F.explode("features").alias("feature"))
+    counts = held.groupBy("feature").agg(F.count("*").alias("texts"), F.sum("toxic").alias("bad")).filter(F.col("bad") >= LEAST_DOCS)
+    spread = F.sqrt(F.col("texts") * rate * (1 - rate))
+    telling = counts.filter((F.col("bad") > F.col("texts") / 2) & (F.col("bad") - F.col("texts") * rate > LEAST_DEVIATIONS * spread))
+    # At most 2^BITS numbers, whatever the corpus, and far fewer in practice.
+    found = held.join(F.broadcast(telling.select("feature")), "feature").select("content", "feature").toArrow()
+    order = np.argsort(contents)
+    contents, toxic = contents[order], toxic[order]
+    doc, features = np.searchsorted(contents, found["content"].to_numpy()), found["feature"].to_numpy().astype(np.int64)
+    order = np.lexsort((features, doc))
+    doc, features = doc[order], features[order]
+    many = np.bincount(doc, minlength=len(toxic))
+    severe = many > np.median(many[toxic & (many > 0)]) if many.any() else np.zeros(len(toxic), bool)
+    return features, np.searchsorted(doc, np.arange(len(toxic) + 1)), np.where(toxic, 1 + severe, 0)
 
 
 def _judged(model: OrdinalModel, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
