@@ -9,11 +9,13 @@ verifies each match.
 
 Only suffixes that can repeat are sorted.  Each string of ``length`` bytes has a
 marker, the smallest hash of the shorter strings in it, and equal strings have
-equal markers.  Neighbouring strings with one marker travel as one piece, and
-only if the marker occurs twice, to the task that sorts all pieces of the marker.
-Where a marker is too common for one task, each string goes by its own hash
-instead, once for each chunk of texts, and equal strings are told in a single pass
-over sorted rows.
+equal markers.  Neighbouring strings with one marker are one piece.  Where a
+marker occurs twice, a digest of each piece goes first: a piece that is equal to an
+earlier one repeats as a whole, and needs no bytes.  Only the first copies of
+different pieces with one marker then travel with their bytes to the task that
+sorts them.  Where too many different pieces have one marker, each string goes by
+its own hash instead, once for each chunk of texts, and equal strings are told in a
+single pass over sorted rows.
 """
 
 from __future__ import annotations
@@ -24,15 +26,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from quotelake.llm.hashing import EXACT, PrefixHash, flat_texts, mix, sliding_min
+from quotelake.llm.hashing import BASE, EXACT, PrefixHash, flat_texts, mix, sliding_min
 from quotelake.llm.storage import read_corpus, stored
 
 LENGTH = 100
 MARKER = 32
-#: Bits of the map of repeated markers, as a power of two: 16 MB whatever the corpus.
+#: Bits of each map of markers or places, as a power of two: 16 MB whatever the corpus.
 MAP_BITS = 27
-#: Places from which on a marker is too common to compare its pieces in one task.
+#: Different pieces from which on a marker is too common to compare them in one task.
 COMMON = 10_000
 _CHUNK = 1 << 24
 
@@ -49,16 +52,51 @@ def _markers(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return hashes, markers, np.cumsum(inside)[: len(markers)] > 0
 
 
-def _marked(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """A marker for each place where one is: twice if two places of one string tie."""
-    hashes, markers, valid = _markers(data, offsets, length)
+def _marker_places(hashes: np.ndarray, markers: np.ndarray, valid: np.ndarray, length: int) -> np.ndarray:
+    """Where the marker of any string is: two places if they tie in one string."""
     if not len(markers):
-        return markers
+        return np.zeros(0, np.int64)
     width = length - MARKER + 1
     edge = np.full(width - 1, 2**64 - 1, np.uint64)
     # A short string is a marker if it equals the largest marker of the strings that hold it.
     largest = ~sliding_min(np.concatenate([edge, np.where(valid, ~markers, edge[:1]), edge]), width)
-    return hashes[hashes == largest]
+    return np.flatnonzero(hashes == largest)
+
+
+def _marked(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """A marker for each place where one is."""
+    found = _markers(data, offsets, length)
+    return found[0][_marker_places(*found, length)]
+
+
+def _ties(data: np.ndarray, offsets: np.ndarray, length: int, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Whether a piece may hold its marker twice, without which no string repeats inside it."""
+    found = _markers(data, offsets, length)
+    places = _marker_places(*found, length)
+    values = found[0][places]
+    again = places[1:][(values[1:] == values[:-1]) & (np.diff(places) <= length)]
+    return np.searchsorted(again, starts + counts + length) > np.searchsorted(again, starts)
+
+
+def _hits(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the map has each key's bit."""
+    place = keys >> np.uint64(64 - MAP_BITS)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def _bit_map(keys: DataFrame) -> np.ndarray:
+    """A map with a bit for the upper bits of each number in the column ``key``."""
+    bit = F.shiftrightunsigned("key", 64 - MAP_BITS) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = np.zeros(1 << (MAP_BITS - 3), np.uint8)
+    for part in parts.toLocalIterator():
+        at = (part["part"] - 1) * len(part["bits"])
+        bits[at : at + len(part["bits"])] = np.frombuffer(part["bits"], np.uint8)
+    return bits
+
+
+def _place_keys(docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return mix(docs.astype(np.uint64) * np.uint64(BASE) + starts.astype(np.uint64))
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -138,29 +176,61 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, common: int = C
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in flat_texts(batch.column(1)):
-                yield pa.record_batch([_marked(data, offsets, length).view(np.int64)], ["marker"])
+                yield pa.record_batch([_marked(data, offsets, length).view(np.int64)], ["key"])
 
-    repeated = known.mapInArrow(mark, "marker long").groupBy("marker").count().filter("count > 1")
-    bit = F.shiftrightunsigned("marker", 64 - MAP_BITS) + 1
-    parts = repeated.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"), F.collect_list(F.when(F.col("count") > common, F.col("marker"))).alias("common"))
-    often: list[int] = []
-    bits = np.zeros(1 << (MAP_BITS - 3), np.uint8)
-    for part in parts.toLocalIterator():
-        at = (part["part"] - 1) * len(part["bits"])
-        bits[at : at + len(part["bits"])] = np.frombuffer(part["bits"], np.uint8)
-        often += part["common"]
-    shared = texts.sparkSession.sparkContext.broadcast((bits, np.array(often, np.int64).view(np.uint64)))
+    context = texts.sparkSession.sparkContext
+    repeated = context.broadcast(_bit_map(known.mapInArrow(mark, "key long").groupBy("key").count().filter("count > 1")))
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ["marker", "ties", "digest", "check", "doc_id", "start", "end"]
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for first, _, data, offsets in flat_texts(batch.column(1)):
+                pieces = _pieces(data, offsets, length)
+                seen = _hits(repeated.value, pieces[0])
+                markers, doc, starts, counts = (x[seen] for x in pieces)
+                ends, owner = starts + counts + length - 1, ids[first + doc]
+                key, check = (PrefixHash(data, values)(starts, ends).view(np.int64) for values in (EXACT, mix(EXACT)))
+                order = np.lexsort((starts - offsets[doc], owner, key))
+                again, _ = _seen(key[order], check[order], (key[:0], check[:0]))
+                one, copies = order[~again], np.sort(order[again])
+                ties = _ties(data, offsets, length, starts, counts)
+                start, end = starts - offsets[doc], ends - offsets[doc]
+                yield pa.record_batch([markers[one].view(np.int64), pa.array(ties[one]), key[one], check[one], owner[one], start[one], end[one]], columns)
+                # Copies within the chunk are settled: runs of them go along as spans, dealt by document.
+                new = np.ones(len(copies), bool)
+                new[1:] = (doc[copies[1:]] != doc[copies[:-1]]) | (starts[copies[1:]] > ends[copies[:-1]])
+                begin, last = copies[new], copies[np.roll(new, -1)]
+                none = pa.nulls(len(begin), pa.int64())
+                yield pa.record_batch([none, none.cast(pa.bool_()), owner[begin], none, owner[begin], start[begin], end[last]], columns)
+
+    # The first of equal pieces keeps its marker; the others repeat as a whole.
+    outlines = known.mapInArrow(outline, "marker long, ties boolean, digest long, check long, doc_id long, start long, end long")
+    turn = F.row_number().over(Window.partitionBy("digest", "check").orderBy("doc_id", "start"))
+    outlines = stored(outlines.select(F.when(turn == 1, F.col("marker")).alias("marker"), "ties", "doc_id", "start", "end"), "repeated-pieces")
+    firsts = outlines.filter("marker is not null")
+    unsettled = firsts.groupBy("marker").agg(F.count("*").alias("pieces"), F.max("ties").alias("ties")).filter("pieces > 1 or ties")
+    unsettled = stored(unsettled.select(F.col("marker").alias("key"), "pieces"), "unsettled-markers")
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([_place_keys(batch.column(0).to_numpy(), batch.column(1).to_numpy()).view(np.int64)], ["key"])
+
+    places = firsts.select("doc_id", "start").mapInArrow(place, "key long")
+    often = unsettled.filter(F.col("pieces") > common).select("key").toArrow()["key"].to_numpy().view(np.uint64)
+    shared = context.broadcast((_bit_map(unsettled), _bit_map(places), often))
 
     names = ["marker", "doc_id", "start", "piece", "check", "end"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, often = shared.value
+        open_markers, first_places, often = shared.value
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, _, data, offsets in flat_texts(batch.column(1)):
                 markers, doc, starts, counts = _pieces(data, offsets, length)
-                place = markers >> np.uint64(64 - MAP_BITS)
-                seen = np.flatnonzero((bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1)
+                # A bit that another key set lets a piece through that is settled already, which does no harm.
+                seen = np.flatnonzero(_hits(open_markers, markers))
+                seen = seen[_hits(first_places, _place_keys(ids[first + doc[seen]], starts[seen] - offsets[doc[seen]]))]
                 split = np.isin(markers[seen], often)
                 if split.any():
                     many, seen = seen[split], seen[~split]
@@ -216,6 +286,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, common: int = C
 
     pieces = known.mapInArrow(cut, "marker long, doc_id long, start long, piece binary, check long, end long")
     spans = pieces.repartition("marker").sortWithinPartitions("marker", "doc_id", "start").mapInArrow(compare, "doc_id long, start long, end long")
+    spans = spans.union(outlines.filter("marker is null").select("doc_id", "start", "end"))
     spans = stored(spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found")), "repeated-strings")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
