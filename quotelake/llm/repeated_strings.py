@@ -38,6 +38,8 @@ MAP_BITS = 27
 #: Different pieces from which on a marker is too common to compare them in one task.
 COMMON = 10_000
 _CHUNK = 1 << 24
+#: Bytes of text that a task hashes at once; its arrays take some 100 times as much.
+_TEXT = 1 << 20
 
 
 def _markers(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,13 +71,11 @@ def _marked(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
     return found[0][_marker_places(*found, length)]
 
 
-def _ties(data: np.ndarray, offsets: np.ndarray, length: int, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Whether a piece may hold its marker twice, without which no string repeats inside it."""
-    found = _markers(data, offsets, length)
-    places = _marker_places(*found, length)
-    values = found[0][places]
-    again = places[1:][(values[1:] == values[:-1]) & (np.diff(places) <= length)]
-    return np.searchsorted(again, starts + counts + length) > np.searchsorted(again, starts)
+def _ties(hashes: np.ndarray, markers: np.ndarray, valid: np.ndarray, length: int) -> np.ndarray:
+    """Where a marker follows soon after an equal one; a string repeats inside a piece only around such a place."""
+    places = _marker_places(hashes, markers, valid, length)
+    values = hashes[places]
+    return places[1:][(values[1:] == values[:-1]) & (np.diff(places) <= length)]
 
 
 def _hits(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -99,9 +99,8 @@ def _place_keys(docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(docs.astype(np.uint64) * np.uint64(BASE) + starts.astype(np.uint64))
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _pieces(markers: np.ndarray, valid: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """marker, document, first start and number of starts of each run of strings with one marker."""
-    _, markers, valid = _markers(data, offsets, length)
     long = np.diff(offsets) >= length
     if not len(markers):
         none = np.zeros(0, np.int64)
@@ -175,7 +174,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, common: int = C
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in flat_texts(batch.column(1)):
+            for _, _, data, offsets in flat_texts(batch.column(1), _TEXT):
                 yield pa.record_batch([_marked(data, offsets, length).view(np.int64)], ["key"])
 
     context = texts.sparkSession.sparkContext
@@ -185,16 +184,19 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, common: int = C
         columns = ["marker", "ties", "digest", "check", "doc_id", "start", "end"]
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for first, _, data, offsets in flat_texts(batch.column(1)):
-                pieces = _pieces(data, offsets, length)
+            for first, _, data, offsets in flat_texts(batch.column(1), _TEXT):
+                found = _markers(data, offsets, length)
+                pieces, again = _pieces(*found[1:], offsets, length), _ties(*found, length)
+                # These arrays are many times as large as the text.
+                del found
                 seen = _hits(repeated.value, pieces[0])
                 markers, doc, starts, counts = (x[seen] for x in pieces)
                 ends, owner = starts + counts + length - 1, ids[first + doc]
+                ties = np.searchsorted(again, ends + 1) > np.searchsorted(again, starts)
                 key, check = (PrefixHash(data, values)(starts, ends).view(np.int64) for values in (EXACT, mix(EXACT)))
                 order = np.lexsort((starts - offsets[doc], owner, key))
                 again, _ = _seen(key[order], check[order], (key[:0], check[:0]))
                 one, copies = order[~again], np.sort(order[again])
-                ties = _ties(data, offsets, length, starts, counts)
                 start, end = starts - offsets[doc], ends - offsets[doc]
                 yield pa.record_batch([markers[one].view(np.int64), pa.array(ties[one]), key[one], check[one], owner[one], start[one], end[one]], columns)
                 # Copies within the chunk are settled: runs of them go along as spans, dealt by document.
@@ -226,8 +228,8 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, common: int = C
         open_markers, first_places, often = shared.value
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for first, _, data, offsets in flat_texts(batch.column(1)):
-                markers, doc, starts, counts = _pieces(data, offsets, length)
+            for first, _, data, offsets in flat_texts(batch.column(1), _TEXT):
+                markers, doc, starts, counts = _pieces(*_markers(data, offsets, length)[1:], offsets, length)
                 # A bit that another key set lets a piece through that is settled already, which does no harm.
                 seen = np.flatnonzero(_hits(open_markers, markers))
                 seen = seen[_hits(first_places, _place_keys(ids[first + doc[seen]], starts[seen] - offsets[doc[seen]]))]
