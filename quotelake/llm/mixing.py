@@ -93,11 +93,12 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, shard
     NULL and empty texts have no words and are taken as often as their source is
     taken whole.  Rows that share a doc_id are documents of their own.  Sources
     without words have target 0.  Other columns are ignored.  No rows give no rows.
-    The same rows give the same mix.
+    The same rows give the same mix, however they are stored.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = docs.select("doc_id", "source", words.alias("size"))
-    # Equal rows differ by their place among the stored rows.
+    sized = docs.select("doc_id", "source", words.alias("size")).groupBy("doc_id", "source", "size").count()
+    # Equal rows are numbered, so that the mix doesn't depend on how the rows are stored.
+    sized = sized.select("doc_id", "source", "size", F.explode(F.sequence(F.lit(1).cast("long"), "count")).alias("nth"))
     sized = stored(sized.withColumn("row", F.monotonically_increasing_id()), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("docs")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
@@ -108,8 +109,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, shard
     sources = docs.sparkSession.createDataFrame(plan, "name string, source_size long, target double, buckets long, ends array<long>")
 
     placed = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    order = F.xxhash64(F.lit(seed), "doc_id", "row")
-    placed = placed.withColumn("bucket", F.pmod(order, F.col("buckets")))
+    order = F.xxhash64(F.lit(seed), "doc_id", "size", "nth")
+    placed = placed.withColumn("order", order).withColumn("bucket", F.pmod("order", F.col("buckets")))
     # Where each bucket begins in its source's row of words, from the buckets' totals.
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("source", "bucket", "source_size", "target").agg(F.sum("size").alias("held"))
@@ -120,23 +121,24 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, shard
     starts = stored(starts.drop("source_size", "target"), "buckets")
     ending = starts.filter("start < rest and rest < start + held").select(F.col("source").alias("s"), F.col("bucket").alias("b"), (F.col("rest") - F.col("start")).alias("room"))
     in_last = placed.join(ending, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
-    in_last = in_last.groupBy("s", "b", "room").agg(F.sort_array(F.collect_list(F.struct("size", "row")), False).alias("items"))
+    in_last = in_last.groupBy("s", "b", "room").agg(F.sort_array(F.collect_list(F.struct("size", "order", "row")), False).alias("items"))
     chosen = in_last.select(F.explode(_fill(F.col("items"), F.col("room"))).alias("row"), F.lit(1).alias("last"))
 
     starts = starts.select(F.col("source").alias("s"), F.col("bucket").alias("b"), "start", "held", "rounds", "rest")
     out = placed.join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b"))).join(chosen, "row", "left")
     whole = (F.col("start") + F.col("held") <= F.col("rest")) & (F.col("rest") > 0)
     copies = (F.col("rounds") + F.when(whole | F.col("last").isNotNull(), 1).otherwise(0)).cast("int")
-    # A copy lies somewhere in its bucket's words, of which the last round may use a part.
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "row")
+    # A copy lies behind those before it in its bucket; the last round may use only some of them.
+    before = Window.partitionBy("s", "b").orderBy("order", "size", "nth").rowsBetween(Window.unboundedPreceding, -1)
+    out = out.withColumn("copies", copies).withColumn("ahead", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    out = out.withColumn("ahead_last", F.coalesce(F.sum(F.when(F.col("copies") > F.col("rounds"), F.col("size"))).over(before), F.lit(0)))
 
     def shard(copy: Column) -> Column:
-        room = F.when(copy < F.col("rounds"), F.col("held")).otherwise(F.least("held", F.col("rest") - F.col("start")))
-        at = copy * F.col("source_size") + F.col("start") + F.pmod(place, F.greatest(room, F.lit(1)))
+        at = copy * F.col("source_size") + F.col("start") + F.when(copy < F.col("rounds"), F.col("ahead")).otherwise(F.col("ahead_last"))
         return F.least(F.size(F.filter("ends", lambda end: end <= F.floor(at / block))), F.lit(shards - 1))
 
-    dealt = F.when(copies > 0, F.transform(F.sequence(F.lit(0), copies - 1), shard)).otherwise(F.array().cast("array<int>"))
-    return out.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), dealt.alias("shards"))
+    dealt = F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies") - 1), shard)).otherwise(F.array().cast("array<int>"))
+    return out.select("doc_id", "source", "size", "source_size", "target", "copies", dealt.alias("shards"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
@@ -145,7 +147,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, shards: i
     Each output shard is a partition of its own, shuffled.  Rows that share a
     doc_id are taken together, as often as the most taken one of them.
     """
-    taken = mixed_documents(docs, weights, shards, seed).filter("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max_by("shards", "copies").alias("taken_shards"))
+    taken = mixed_documents(docs, weights, shards, seed).filter("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max(F.struct("copies", "shards"))["shards"].alias("taken_shards"))
     rows = docs.join(stored(taken, "mix"), docs["doc_id"].eqNullSafe(F.col("taken_id")))
     rows = rows.select(docs["*"], F.posexplode("taken_shards").alias("taken_copy", "taken_shard"))
     dealt = rows.repartition("taken_shard").sortWithinPartitions("taken_shard", F.xxhash64(F.lit(seed), "doc_id", "taken_copy"))

@@ -190,6 +190,14 @@ def test_mix_meets_targets(docs, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_mix_does_not_depend_on_partitions(spark):
+    rows = [(i // 3 if i % 7 else None, "word " * (i % 5), "ab"[i % 2]) for i in range(3000)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixes = [sorted(map(repr, mixing.mixed_documents(d).collect())) for d in (docs.coalesce(1), docs.repartition(4, "text"))]
+    assert mixes[0] == mixes[1]
+    assert len(mixes[0]) == len(rows)
+
+
 def test_quotas_are_split_exactly():
     quotas = mixing.split_quotas([100, 0, 7, 1], 6)
     assert quotas.sum(axis=0).tolist() == [100, 0, 7, 1]
