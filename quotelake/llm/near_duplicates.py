@@ -108,14 +108,11 @@ def _near_size(n: Column, m: Column, percent: int) -> Column:
 def _near_sketch(percent: int) -> Column:
     """Whether two sets can be alike enough by their ``SKETCH`` smallest hashes.
 
-    Exact where the sketches hold the whole sets.  Else both sketches hold the
-    common ones among the union's smallest hashes, a share that follows the
-    similarity; four standard deviations below ``percent`` still pass.
+    What two sets share is in both sketches, or among the hashes that one of them
+    doesn't tell: so the sum of both is never too small, and no link is lost.
     """
-    common = F.size(F.array_intersect("sketch", "sketch_1"))
-    least = SKETCH * percent / 100 - 4 * (SKETCH * percent / 100 * (1 - percent / 100)) ** 0.5
-    whole = F.greatest("n", "n_1") <= SKETCH
-    return F.when(whole, (100 + percent) * common >= percent * (F.col("n") + F.col("n_1"))).otherwise(common >= least)
+    common = F.size(F.array_intersect("sketch", "sketch_1")) + F.greatest("untold", "untold_1")
+    return (100 + percent) * common >= percent * (F.col("n") + F.col("n_1"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -158,14 +155,15 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     # What is left: keys that still hold several components.  Documents outside the
     # key's largest component are tried against all others.
     open_keys = joined.groupBy("key").agg(F.mode("component", True).alias("main"), F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("key", "main")
-    sketches = sets.select(F.col("doc_id").alias("doc"), F.transform(F.slice("shingles", 1, SKETCH), lambda x: x.bitwiseAND(0x7FFFFFFF).cast("int")).alias("sketch"))
+    sketches = sets.select(F.col("doc_id").alias("doc"), F.transform(F.slice("shingles", 1, SKETCH), lambda x: x.bitwiseAND(0x7FFFFFFF).cast("int")).alias("sketch"), F.size("shingles").alias("untold"))
+    sketches = sketches.withColumn("untold", F.col("untold") - F.size(F.array_distinct("sketch")))
     # Two documents share several tables (i, j).  The pair counts in the first one only:
     # where none of their earlier keys of either collection agree.
     earlier = folded.select("doc", "left", "right")
     rest = joined.join(open_keys, "key").join(earlier, "doc").join(sketches, "doc")
     rest = rest.withColumn("left", F.slice("left", F.lit(1), F.col("i"))).withColumn("right", F.slice("right", F.lit(1), F.col("j")))
     rest = stored(rest, "open-keys")
-    one = rest.filter("component != main").select("key", *[F.col(c).alias(f"{c}_1") for c in ("doc", "n", "component", "left", "right", "sketch")])
+    one = rest.filter("component != main").select("key", *[F.col(c).alias(f"{c}_1") for c in ("doc", "n", "component", "left", "right", "sketch", "untold")])
     apart = (F.col("component") != F.col("component_1")) & ((F.col("component") == F.col("main")) | (F.col("doc_1") < F.col("doc")))
     once = ~F.arrays_overlap("left", "left_1") & ~F.arrays_overlap("right", "right_1")
     near = one.join(rest, (one["key"] == rest["key"]) & apart & _near_size(F.col("n"), F.col("n_1"), percent) & once & _near_sketch(percent))

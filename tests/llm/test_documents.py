@@ -98,6 +98,14 @@ def test_near_duplicates(docs, texts, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_alike_sets_pass_though_their_smallest_hashes_differ(spark):
+    sketches = [list(range(k, 2 * near_duplicates.SKETCH, 2)) for k in (0, 1)]
+    shared = 2100
+    n = len(sketches[0]) + shared
+    pair = spark.createDataFrame([(*sketches, n, n, shared, shared), (*sketches, n, n, shared - 20, shared - 20)], "sketch array<int>, sketch_1 array<int>, n int, n_1 int, untold int, untold_1 int")
+    assert [r[0] for r in pair.select(near_duplicates._near_sketch(80)).collect()] == [True, False]
+
+
 def test_contamination(spark, docs, texts, empty):
     items = [(1, texts[9]), (2, texts[10]), (3, "w1 W2"), (4, None), (5, ""), (1, texts[9]), (None, texts[11])]
     tests = spark.createDataFrame(items, "item_id long, text string")
