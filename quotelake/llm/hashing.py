@@ -68,7 +68,7 @@ class PrefixHash:
         return (self.sums[end] - self.sums[start]) * self.down[start]
 
 
-def flat_texts(column: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def flat_texts(column: pa.Array, most: int = 1 << 18) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """first row, end row, bytes and document offsets (one more than rows) of chunks of a text column.
 
     A chunk has about ``most`` bytes, or one document if that is longer.  NULL is an empty text.
