@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import re
+import threading
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -45,6 +46,8 @@ _WORD = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 _SPACES = re.compile(r"\s\s")
 #: Words in each of the two halves of a memory, some 250 bytes a word with its ids.
 _CACHED_WORDS = 400_000
+#: After so many seconds without a task, a Python worker forgets its words.
+_IDLE_SECONDS = 5.0
 
 
 def byte_characters() -> dict[int, str]:
@@ -77,6 +80,11 @@ class WordMemory(dict):
             self[word] = found
         return found
 
+    def forget(self) -> None:
+        """Free all words; safe while another thread looks words up."""
+        self.older = {}
+        self.clear()
+
 
 class Encoder:
     """Encodes texts with a byte-level BPE tokenizer, remembering the ids of words.
@@ -132,6 +140,26 @@ def shared_encoder(tokenizer_json: str, special_as_text: bool = False) -> Encode
     return Encoder(tokenizer_json, special_as_text)
 
 
+class Lent:
+    """An encoder for one task.  Its words stay for the next task if that comes soon;
+    else they would take the memory of whatever the executor does next."""
+
+    timers: dict[int, threading.Timer] = {}
+
+    def __init__(self, encoder: Encoder):
+        self.encoder = encoder
+
+    def __enter__(self) -> Encoder:
+        if timer := self.timers.pop(id(self.encoder), None):
+            timer.cancel()
+        return self.encoder
+
+    def __exit__(self, *error: object) -> None:
+        timer = self.timers[id(self.encoder)] = threading.Timer(_IDLE_SECONDS, self.encoder.words.forget)
+        timer.daemon = True
+        timer.start()
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID) -> None:
     """Encode ``docs`` (doc_id, text; other columns are ignored) into token files below ``folder``.
 
@@ -142,8 +170,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer_json)
+    def encode_with(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], encoder.dtype).tobytes()
         if end[-1]:
             raise ValueError("the end id's highest byte must be zero")
@@ -165,6 +192,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             footer = np.array(doc_ids, "<i8").tobytes() + offsets + np.array([len(doc_ids)], "<u8").tobytes()
             yield pa.record_batch([pa.array([footer[:-1]], pa.binary())], ["row"])
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with Lent(shared_encoder(tokenizer_json)) as encoder:
+            yield from encode_with(encoder, batches)
+
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id")
     rows = ordered.sortWithinPartitions("doc_id").mapInArrow(encode, "row binary")
     rows.select(F.col("row").cast("string")).write.option("lineSep", "\0").text(folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -142,6 +143,19 @@ def test_token_files_round_trip(spark, docs, texts, empty):
     assert tokens.tokenize_documents(spark, empty).count() == 0
 
 
+def test_idle_encoder_forgets_its_words(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = tokens.Encoder(f.read())
+    monkeypatch.setattr(tokens, "_IDLE_SECONDS", 0.2)
+    with tokens.Lent(encoder) as lent:
+        ids = lent.encode("some words and more")
+    with tokens.Lent(encoder):
+        time.sleep(0.4)
+        assert encoder.words
+    time.sleep(0.4)
+    assert not encoder.words and encoder.encode("some words and more") == ids
+
+
 def test_personal_data(spark, empty):
     rows = [(1, "Mail a.b@c.de@x.y or +1 (017) 555-7713, later 017-555-7713."), (2, "4111 1111-1111 1111 and 1.2.3.4.5, 300.1.1.1"), (3, None), (4, "1" * 5000 + "@")]
     model = pii.fit_skip_chain([t or "" for _, t in rows] * 20)
