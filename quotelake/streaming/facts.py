@@ -1,6 +1,6 @@
 """Insert-only fact merge fed by the price stream.
 
-Each micro-batch first records the keys whose winning line changed (as in
+Each micro-batch first records its winning lines (as in
 :mod:`quotelake.streaming.prices`).  It then recomputes fact candidates for
 the symbols the batch touched, over their whole staged history (a new day's
 20-day measures need the days before it), and appends only the rows whose
@@ -15,10 +15,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators.facts import fact_candidates
+from quotelake.operators.history import HISTORY_COLUMNS, winning_lines
 from quotelake.operators.indicators import with_ema
 from quotelake.plans import storage
-from quotelake.schemas import FACT_COLUMNS
-from quotelake.streaming.prices import LOG_COLUMNS, read_change_log, read_landing_stream, winners_stream
+from quotelake.schemas import FACT_COLUMNS, PRICE_ROWS
+from quotelake.streaming.prices import LOG_COLUMNS, read_change_log, read_landing_stream
 
 FACT_SCHEMA = (
     "date_key int, company_key bigint, symbol string, open_price decimal(12,4), high_price decimal(12,4), "
@@ -38,13 +39,18 @@ def _merge_batch(spark: SparkSession, dim_company: DataFrame, log_dir: str, fact
     def merge(batch: DataFrame, batch_id: int) -> None:
         attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
         changes = f"{log_dir}/batch-{attempt}"
-        batch.select(*LOG_COLUMNS).write.mode("errorifexists").parquet(changes)
-        touched = spark.read.parquet(changes).select("symbol").distinct()
-        history = read_change_log(spark, log_dir).join(touched, "symbol", "left_semi")
-        stored = read_stored_facts(spark, fact_dir)
-        new = fact_candidates(history, dim_company, n).join(
-            stored.select("date_key", "company_key"), ["date_key", "company_key"], "left_anti"
-        )
+        is_first = not storage.list_names(spark, log_dir)
+        winning_lines(batch).select(*LOG_COLUMNS).write.mode("errorifexists").parquet(changes)
+        changed = spark.read.schema(PRICE_ROWS).parquet(changes)
+        if is_first:
+            # There is nothing yet to merge the winners or their facts with.
+            new = fact_candidates(changed.select(*HISTORY_COLUMNS), dim_company, n)
+        else:
+            history = read_change_log(spark, log_dir).join(changed.select("symbol").distinct(), "symbol", "left_semi")
+            stored = read_stored_facts(spark, fact_dir)
+            new = fact_candidates(history, dim_company, n).join(
+                stored.select("date_key", "company_key"), ["date_key", "company_key"], "left_anti"
+            )
         new.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(f"{fact_dir}/batch-{attempt}")
 
     return merge
@@ -55,8 +61,7 @@ def start_fact_merge(spark: SparkSession, source: str, dim_company: DataFrame, w
     """Start the merge stream from a folder of landed price lines (or a single file)."""
     lines = read_landing_stream(spark, source, max_files_per_trigger)
     return (
-        winners_stream(lines)
-        .writeStream.outputMode("update")
+        lines.writeStream
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .foreachBatch(_merge_batch(spark, dim_company, f"{work_dir}/changes", f"{work_dir}/fact", n))
         .trigger(availableNow=True)

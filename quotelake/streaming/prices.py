@@ -1,15 +1,13 @@
 """Structured Streaming: keeping the staged price history current as lines arrive.
 
-The stream keeps, in Spark's state store, the winning line of every
-(symbol, trade_date) seen so far: a streaming ``min`` over the ranking struct
-(load_ts, delivery_id, line_no, values).  In update mode each micro-batch
-emits only the keys whose winner changed; ``foreachBatch`` appends them to a
-change log folder named by the batch id.  Because a key's winner only ever moves
-to a smaller ranking, the staged history is the same ``min`` over the change
-log, i.e. :func:`merge_price_history` applied to it.
-
-The change log is only ever added to.  The checkpoint folder holds the source offsets and the state, so a stopped
-stream restarts from its saved progress.
+Each micro-batch is folded to its winning line per (symbol, trade_date), the one with
+the smallest ranking (load_ts, delivery_id, line_no), and appended to a change log
+folder named by the batch id.  A key's winner is the winner among those of its
+batches, so the staged history is :func:`merge_price_history` applied to the change
+log, and the stream needs no state in memory that grows with the history.
+
+The change log is only ever added to.  The checkpoint folder holds the source offsets,
+so a stopped stream restarts from its saved progress.
 """
 
 from __future__ import annotations
@@ -17,9 +15,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quotelake.operators.history import HISTORY_COLUMNS, WINNER_ORDER, merge_price_history
+from quotelake.operators.history import HISTORY_COLUMNS, merge_price_history, winning_lines
 from quotelake.plans import storage
 from quotelake.schemas import PRICE_COLUMNS, PRICE_ROWS
 
@@ -27,22 +24,12 @@ _VALUES = [*PRICE_COLUMNS, "volume", "source_name"]
 LOG_COLUMNS = ["delivery_id", "line_no", "symbol", "trade_date", *_VALUES, "load_ts"]
 
 
-def winners_stream(lines: DataFrame) -> DataFrame:
-    """Streaming winners per key, emitted when they change (update mode)."""
-    keyed = lines.filter(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
-    return (
-        keyed.groupBy("symbol", "trade_date")
-        .agg(F.min(F.struct(*[F.col(c) for c in WINNER_ORDER + _VALUES])).alias("w"))
-        .select("symbol", "trade_date", "w.*")
-    )
-
-
 def _append_changes(log_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch writes another attempt folder; the log is read with a
         # min per key, so a repeated change is harmless.
         attempt = uuid.uuid4().hex[:12]
-        batch.select(*LOG_COLUMNS).write.mode("errorifexists").parquet(f"{log_dir}/batch-{batch_id:012d}-{attempt}")
+        winning_lines(batch).select(*LOG_COLUMNS).write.mode("errorifexists").parquet(f"{log_dir}/batch-{batch_id:012d}-{attempt}")
 
     return write
 
@@ -66,8 +53,7 @@ def start_price_landings(spark: SparkSession, source: str, log_dir: str, checkpo
     """Start the stream from a folder of landed price lines (or a single file)."""
     lines = read_landing_stream(spark, source, max_files_per_trigger)
     writer = (
-        winners_stream(lines)
-        .writeStream.outputMode("update")
+        lines.writeStream
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_append_changes(log_dir))
     )

@@ -18,6 +18,8 @@ from quotelake.sources import tables
 from quotelake.streaming import facts as SF
 from quotelake.streaming import prices as SP
 
+from .helpers import series_rows
+
 
 def _split_landing(spark, base, parts=4):
     """Copy price_rows into several files, split by load time, to feed a stream."""
@@ -57,6 +59,8 @@ def test_stream_fact_merge_matches_full_build_keys(spark, sf0001):
     dim.write.parquet(f"{work}/dim")
     query = SF.start_fact_merge(spark, tables.table_path(sf0001, "price_rows"), spark.read.parquet(f"{work}/dim"), work)
     query.awaitTermination()
+    # The log holds the winners; the stream itself keeps no growing state.
+    assert not query.lastProgress["stateOperators"]
     got = SF.merged_facts(spark, work)
     full = FT.build_warehouse(tables.price_rows(spark, sf0001), tables.company_profiles(spark, sf0001),
                               tables.index_members(spark, sf0001)).fact
@@ -107,3 +111,20 @@ def test_incremental_load_keeps_stored_rows(spark, sf0001):
     assert _rows(one_shot) == _rows(full)
     # Rerunning the replay reuses the finished loads.
     assert _rows(W.incremental_fact_load(spark, sf0001, root, cut)) == _rows(replay)
+
+
+def test_later_load_measures_only_what_is_new(spark):
+    closes = [100 + (7 * i) % 13 for i in range(60)]
+    lines = series_rows(spark, "A", closes)
+    since = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    # The tenth day and the last five landed after the first load.
+    late = F.col("line_no").isin(10, *range(56, 61))
+    landed = F.when(late, F.lit("2024-07-01")).otherwise(F.lit("2024-05-01")).cast("timestamp")
+    history = H.merge_price_history(lines.withColumn("load_ts", landed))
+    dim = spark.createDataFrame([(1, "A", dt.date(1900, 1, 1), dt.date(9999, 12, 31))], "company_key long, symbol string, valid_from date, valid_to date")
+    whole = {r["date_key"]: r for r in FT.fact_candidates(history, dim).collect()}
+    new = {r["date_key"]: r for r in FT.new_fact_candidates(history, dim, None, since).collect()}
+    assert len(new) == 6 and all(whole[k] == r for k, r in new.items())
+    # Under another version every day is new.
+    other = dim.withColumn("company_key", F.lit(2).cast("long"))
+    assert _rows(FT.new_fact_candidates(history, dim, other, since)) == sorted(tuple(r) for r in whole.values())
