@@ -6,14 +6,13 @@ direction.  Matches start at every row that has enough rows of its run left,
 so they overlap, as a greedy row-pattern matcher resuming after each match
 start would report them.
 
-Everything is a chain of windows that all partition by symbol (run-level
-windows partition by symbol and run id, which the symbol partitioning
-already satisfies), so the whole detection needs a single shuffle.
+Everything is a chain of windows that go backwards through each symbol's days, so
+the whole detection needs a single shuffle and a single sort.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelake.functions import pct_change, round_to
@@ -22,32 +21,42 @@ from quotelake.operators.facts import current_only
 UP, DOWN, FLAT = 1, -1, 0
 
 
+def _backwards(key: str = "symbol", order: str = "full_date") -> WindowSpec:
+    return Window.partitionBy(key).orderBy(F.col(order).desc())
+
+
+def _at_run_end(value: Column, w: WindowSpec) -> Column:
+    """``value`` of the last row of each row's run: going backwards, the latest end met."""
+    return F.last(F.when(F.col("is_end"), value), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+
+
 def classify_runs(series: DataFrame, key: str = "symbol", order: str = "full_date", price: str = "close_price") -> DataFrame:
-    """Add ``dir``, ``run_id``, ``run_len``, ``rows_left`` (this row to the run end,
-    inclusive), ``run_end`` (date) and ``run_end_price`` to each row."""
-    w = Window.partitionBy(key).orderBy(order)
-    prev = F.lag(price).over(w)
+    """Add ``dir``, ``is_start`` and ``is_end`` (first and last row of a run), ``rows_left``
+    (this row to the run end, inclusive), ``run_end`` (date) and ``run_end_price`` to each row."""
+    w = _backwards(key, order)
+    before = F.lead(price).over(w)
     direction = (
-        F.when(prev.isNull(), F.lit(None))
-        .when(F.col(price) > prev, F.lit(UP))
-        .when(F.col(price) < prev, F.lit(DOWN))
+        F.when(before.isNull(), F.lit(None))
+        .when(F.col(price) > before, F.lit(UP))
+        .when(F.col(price) < before, F.lit(DOWN))
         .otherwise(F.lit(FLAT))
     )
-    step1 = series.withColumn("dir", direction.cast("int"))
-    change = (~F.col("dir").eqNullSafe(F.lag("dir").over(w))).cast("int")
-    step2 = step1.withColumn("_chg", change).withColumn(
-        "run_id", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    directed = series.withColumn("dir", direction.cast("int")).withColumn("_place", F.row_number().over(w))
+    # The first row has no direction and the rows beyond either end have none too.
+    bounded = directed.select(
+        "*",
+        (~F.col("dir").eqNullSafe(F.lead("dir").over(w)) | F.col("dir").isNull()).alias("is_start"),
+        (~F.col("dir").eqNullSafe(F.lag("dir").over(w)) | F.col("dir").isNull()).alias("is_end"),
     )
-    run = Window.partitionBy(key, "run_id")
-    run_ordered = run.orderBy(order)
-    return step2.select(
+    end = _at_run_end(F.struct(F.col("_place"), F.col(order).alias("day"), F.col(price).alias("price")), w)
+    return bounded.withColumn("_end", end).select(
         *series.columns,
         "dir",
-        "run_id",
-        F.count(F.lit(1)).over(run).alias("run_len"),
-        (F.count(F.lit(1)).over(run) - F.row_number().over(run_ordered) + 1).alias("rows_left"),
-        F.max(order).over(run).alias("run_end"),
-        F.max_by(price, order).over(run).alias("run_end_price"),
+        "is_start",
+        "is_end",
+        (F.col("_place") - F.col("_end._place") + 1).alias("rows_left"),
+        F.col("_end.day").alias("run_end"),
+        F.col("_end.price").alias("run_end_price"),
     )
 
 
@@ -78,13 +87,13 @@ def longest_streaks(star: DataFrame, min_rows: int = 3) -> DataFrame:
     """Each rising or falling run of ``min_rows`` or more rows once, as its longest match."""
     runs = classify_runs(current_only(star).select("symbol", "full_date", "close_price"))
     return runs.filter(
-        F.col("dir").isin(UP, DOWN) & (F.col("rows_left") == F.col("run_len")) & (F.col("run_len") >= min_rows)
+        F.col("dir").isin(UP, DOWN) & F.col("is_start") & (F.col("rows_left") >= min_rows)
     ).select(
         "symbol",
         F.when(F.col("dir") == UP, "UP").otherwise("DOWN").alias("direction"),
         F.col("full_date").alias("start_date"),
         F.col("run_end").alias("end_date"),
-        F.col("run_len").cast("int").alias("streak_days"),
+        F.col("rows_left").cast("int").alias("streak_days"),
         F.col("close_price").alias("start_price"),
         F.col("run_end_price").alias("end_price"),
         round_to(pct_change(F.col("run_end_price"), F.col("close_price")), 2, "decimal(10,2)").alias("change_pct"),
@@ -94,19 +103,18 @@ def longest_streaks(star: DataFrame, min_rows: int = 3) -> DataFrame:
 def v_recoveries(star: DataFrame, min_rows: int = 3) -> DataFrame:
     """Falls of ``min_rows`` or more rows followed at once by rises of ``min_rows`` or more.
 
-    The next run's direction, length and end are read with ``lead`` at the
-    last row of each run and spread over the run, all on the symbol partitioning.
+    The next run's direction, length and end are those of its first row, which
+    follows the last row of each run.
     """
     runs = classify_runs(current_only(star).select("symbol", "full_date", "close_price"))
-    w = Window.partitionBy("symbol").orderBy("full_date")
-    nxt = F.lead(F.struct("dir", "run_len", "run_end", "run_end_price")).over(w)
-    at_end = runs.withColumn("_next", F.when(F.col("rows_left") == 1, nxt))
-    spread = at_end.withColumn("_next_run", F.max("_next").over(Window.partitionBy("symbol", "run_id")))
+    w = _backwards()
+    after = runs.withColumn("_next", F.struct(*[F.lag(c).over(w).alias(c) for c in ("dir", "rows_left", "run_end", "run_end_price")]))
+    spread = after.withColumn("_next_run", _at_run_end(F.col("_next"), w))
     return spread.filter(
         (F.col("dir") == DOWN)
         & (F.col("rows_left") >= min_rows)
         & (F.col("_next_run.dir") == UP)
-        & (F.col("_next_run.run_len") >= min_rows)
+        & (F.col("_next_run.rows_left") >= min_rows)
     ).select(
         "symbol",
         F.col("full_date").alias("decline_start"),

@@ -5,8 +5,13 @@ from __future__ import annotations
 
 import pytest
 
+from quotelake.operators import correlation as C
+from quotelake.operators import history as H
+from quotelake.operators import patterns as P
 from quotelake.plans import jobs
 
+from .helpers import series_rows, star_rows
+
 # Queries whose plan runs Python by design: the exponential average (Arrow batches per
 # symbol), the HTML listing parser and the block correlation.
 PYTHON_ALLOWED = {"pair_correlation", "sector_pair_correlation", "ingest_index_members"}
@@ -45,3 +50,31 @@ def test_scans_prune_columns_and_push_filters(spark, sf0001):
     assert "ReadSchema: struct<open_price" in plan and "symbol" not in plan.split("ReadSchema:")[1].split(">")[0]
     hist = _plan(jobs.staged_history(spark, sf0001))
     assert "PushedFilters: [IsNotNull(symbol), IsNotNull(trade_date)]" in hist
+
+
+def test_recoveries_sort_once(spark):
+    star = star_rows(spark, "A", [20, 19, 18, 17, 16, 17, 18, 19, 20, 20])
+    assert _plan(P.v_recoveries(star)).count("Sort [") == 1
+
+
+def test_lines_are_sorted_only_after_the_shuffle(spark):
+    plan = _plan(H.merge_price_history(series_rows(spark, "A", [1, 2, 3])))
+    # Plans are printed from the last step to the first.
+    assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange")
+
+
+def test_correlation_copies_whole_series(spark):
+    returns = star_rows(spark, "A", [1, 2, 3]).select("symbol", "full_date", "daily_return_pct")
+    plan = _plan(C.correlation_pairs(returns, 2, 1))
+    assert plan.index("Generate explode") < plan.index("collect_list")
+
+
+def test_large_dimension_is_joined_by_symbol(spark, sf0001):
+    star = jobs.stored_warehouse(spark, sf0001).star
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(star.drop("full_date", "year_num", "quarter_num", "month_num"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning(symbol" in plan and "hashpartitioning(company_key" not in plan
