@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.storage import read_corpus, stored
-from quotelake.llm.tokens import Encoder
+from quotelake.llm.tokens import Encoder, Lent
 
 #: Characters of texts that are aligned at once, or one text if that is longer.
-_CHUNK = 1 << 19
+_CHUNK = 1 << 17
+#: Words that the first tokenizer remembers in each half of its memory; the second model needs room too.
+_CACHED_WORDS = 100_000
 
 
 def common_ends(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +68,7 @@ class Aligner:
     def __init__(self, tokenizer_json: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self.first, self.second = Encoder(tokenizer_json, special_as_text=True), SentencePieceProcessor(model_proto=model)
+        self.first, self.second = Encoder(tokenizer_json, special_as_text=True, most=_CACHED_WORDS), SentencePieceProcessor(model_proto=model)
         vocabulary = self.first.tokenizer.get_vocab()
         # A character of a byte-level token is a byte.
         self.first_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -128,6 +130,10 @@ def aligned_tokens(docs: DataFrame, tokenizer_file: str, model_file: str) -> Dat
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files)
+        with Lent(aligner.first):
+            yield from align_with(aligner, batches)
+
+    def align_with(aligner: Aligner, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # A batch's rows are cut where so many characters have come together.
             sizes = np.cumsum(pc.utf8_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False)) // _CHUNK

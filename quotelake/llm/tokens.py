@@ -93,9 +93,10 @@ class Encoder:
     another character, and encodes the parts on their own, so equal words have
     equal ids wherever they stand.  Words are named without the space before them.
     With ``special_as_text`` the strings of special tokens are ordinary text.
+    ``most`` words stay in each half of the memory.
     """
 
-    def __init__(self, tokenizer_json: str, special_as_text: bool = False):
+    def __init__(self, tokenizer_json: str, special_as_text: bool = False, most: int = _CACHED_WORDS):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -105,7 +106,7 @@ class Encoder:
         self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.spelling = byte_characters()
         self.pieces: dict[str, bytes] = {"": b""}
-        self.words = WordMemory(self.word)
+        self.words = WordMemory(self.word, most)
 
     def plain(self, text: str) -> bytes:
         """The ids of ``text``, straight from the tokenizer."""
