@@ -78,6 +78,14 @@ def test_sector_pair_correlation_matches_brute_force(spark):
     assert got == brute
 
 
+def test_correlation_of_more_symbols_than_a_tile_holds(spark):
+    rets = _returns(spark, seed=7, symbols=600, n_days=12)
+    brute = _brute_pairs([tuple(r) for r in rets.collect()], 11, True)
+    got = {(r["symbol_a"], r["symbol_b"]): (r["common_days"], r["correlation"])
+           for r in C.correlation_pairs(rets, 11, group_col="sector").collect()}
+    assert got == brute
+
+
 def test_radix_selection_finds_exact_ranks(spark):
     rnd = np.random.default_rng(11)
     values = np.concatenate([rnd.integers(-10**12, 10**12, 3000), np.full(2000, 7), rnd.integers(0, 5, 500)])
