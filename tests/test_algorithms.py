@@ -86,6 +86,20 @@ def test_correlation_of_more_symbols_than_a_tile_holds(spark):
     assert got == brute
 
 
+def test_copied_series_are_small_and_exact():
+    rnd = np.random.default_rng(4)
+    gaps = rnd.choice([1, 3, 4], 2000, p=[0.8, 0.17, 0.03])
+    gaps[[5, 900]] = 400, 5000  # long breaks in trading
+    known_days = np.cumsum(gaps) - 3000  # begins before 1970
+    units = rnd.normal(0, 20_000, 2000).astype(np.int64)
+    units[[0, 70]] = 9_999_999_999, -9_999_999_999  # the greatest returns a column holds
+    packed = (known_days << C._RETURN_BITS) + units + C._ZERO_RETURN
+    data = C._compress(rnd.permutation(packed))
+    assert len(data) < 3 * len(packed)
+    got_days, got_units = C._decompress(data, len(packed))
+    assert got_days.tolist() == known_days.tolist() and got_units.tolist() == units.tolist()
+
+
 def test_radix_selection_finds_exact_ranks(spark):
     rnd = np.random.default_rng(11)
     values = np.concatenate([rnd.integers(-10**12, 10**12, 3000), np.full(2000, 7), rnd.integers(0, 5, 500)])
